@@ -67,7 +67,8 @@ def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, targ
          .dropDuplicates(["_qk"]))
     t = (targets.select(F.col(target_key).alias("_tk"), F.col(target_lat).alias("_tlat"),
                         F.col(target_lon).alias("_tlon"))
-         .where(F.col("_tlat").isNotNull() & F.col("_tlon").isNotNull()))
+         .where(F.col("_tlat").isNotNull() & F.col("_tlon").isNotNull())
+         .cache())
     if base_bin_deg is None:
         base_bin_deg = _bucket_size(t)
     offsets = F.array(*[F.struct(F.lit(a).alias("dlat"), F.lit(b).alias("dlon"))
