@@ -47,6 +47,28 @@ def _bucket_size(targets: DataFrame) -> float:
     return float(min(max(math.sqrt(2.0 * area / row["n"]), 0.001), 90.0))
 
 
+def _keep(df: DataFrame, cached: list[DataFrame]) -> DataFrame:
+    """Materialise one level's per-query result (dimension-sized)."""
+    df = df.cache()
+    cached.append(df)
+    return df
+
+
+def _materialise(out: DataFrame, cached: list[DataFrame]) -> DataFrame:
+    """Cut the result's lineage and release the per-level caches.
+
+    The result has one row per query (dimension-sized), so it is written once
+    to the session's checkpoint folder; without one, the caches stay in place.
+    """
+    spark = out.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return out
+    out = out.checkpoint(eager=True)
+    for df in cached:
+        df.unpersist()
+    return out
+
+
 def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, target_key: str,
                     query_lat: str = "lat", query_lon: str = "lon",
                     target_lat: str = "lat", target_lon: str = "lon",
@@ -75,6 +97,7 @@ def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, targ
                         for a, b in _OFFSETS])
     settled = []
     pending = q
+    cached = [t]
     levels = max(1, math.ceil(math.log2(360.0 / base_bin_deg)) + 1)
     for level in range(levels):
         bin_deg = base_bin_deg * (2 ** level)
@@ -90,25 +113,29 @@ def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, targ
             # One block spans the globe: every target is a candidate.
             probe = pending.withColumn("_blat", F.lit(0)).withColumn("_blon", F.lit(0))
             cells = t.withColumn("_blat", F.lit(0)).withColumn("_blon", F.lit(0))
-        cand = (broadcast_if_small(probe).join(cells, ["_blat", "_blon"])
+        # A left join keeps queries without candidates (their ordering is null and
+        # min_by skips it), so both the settled and the pending set derive from
+        # one per-query aggregate and the lineage stays linear across levels.
+        cand = (broadcast_if_small(probe).join(cells, ["_blat", "_blon"], "left")
                 .withColumn("_d", haversine_km("_qlat", "_qlon", "_tlat", "_tlon")))
+        order = F.when(F.col("_tk").isNotNull(), F.struct("_d", "_tk"))
         best = (cand.groupBy("_qk", "_qlat", "_qlon")
-                .agg(F.min_by(F.struct("_tk", "_tlat", "_tlon", "_d"),
-                              F.struct("_d", "_tk")).alias("_b"))
-                .select("_qk", "_qlat", "_qlon", "_b.*"))
+                .agg(F.min_by(F.struct("_tk", "_tlat", "_tlon", "_d"), order).alias("_b"))
+                .select("_qk", "_qlat", "_qlon", "_b._tk", "_b._tlat", "_b._tlon", "_b._d"))
         if last:
-            settled.append(best.select("_qk", "_tk", "_tlat", "_tlon", "_d"))
+            settled.append(best.where(F.col("_tk").isNotNull())
+                           .select("_qk", "_tk", "_tlat", "_tlon", "_d"))
             break
-        best = best.withColumn("_bound", _level_bound_km(F.col("_qlat"), F.col("_qlon"), bin_deg))
-        done = (best.where(F.col("_d") < F.col("_bound"))
-                .select("_qk", "_tk", "_tlat", "_tlon", "_d").cache())
-        settled.append(done)
-        pending = pending.join(done.select("_qk"), "_qk", "left_anti").cache()
+        bound = _level_bound_km(F.col("_qlat"), F.col("_qlon"), bin_deg)
+        best = _keep(best.withColumn("_ok", F.coalesce(F.col("_d") < bound, F.lit(False))), cached)
+        settled.append(best.where("_ok").select("_qk", "_tk", "_tlat", "_tlon", "_d"))
+        pending = best.where(~F.col("_ok")).select("_qk", "_qlat", "_qlon")
         if pending.isEmpty():
             break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
+    out = _materialise(out, cached)
     return out.select(F.col("_qk").alias(query_key), F.col("_tk").alias(target_key),
                       F.col("_tlat").alias("t_lat"), F.col("_tlon").alias("t_lon"),
                       F.col("_d").alias("distance_km"))

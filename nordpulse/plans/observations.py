@@ -50,12 +50,11 @@ def station_groups(features: DataFrame, group_col: str = "window_start",
     """
     last_values = [F.max_by("value", F.when(F.col("parameter_id") == p, F.col("obs_id"))).alias(p)
                    for p in parameters]
-    first = F.min_by(F.struct("observed_ts", "created_ts"), "obs_id").alias("_first")
-    return (features.groupBy("station_id", group_col).agg(first, *last_values)
-            .select("station_id", group_col,
-                    F.col("_first.observed_ts").alias("observed"),
-                    F.col("_first.created_ts").alias("created"),
-                    *parameters)
+    # Scalar (fixed-width) min_by/max_by buffers keep the aggregate hash-based.
+    observed = F.min_by("observed_ts", "obs_id").alias("observed")
+    created = F.min_by("created_ts", "obs_id").alias("created")
+    return (features.groupBy("station_id", group_col).agg(observed, created, *last_values)
+            .select("station_id", group_col, "observed", "created", *parameters)
             .withColumn("n_params", _n_present(parameters)))
 
 

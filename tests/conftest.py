@@ -23,7 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
     # Collected timestamps are converted in the Python process's zone; keep it UTC.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = build_session("local[4]", shuffle_partitions=8)
+    session = build_session("local[4]", shuffle_partitions=8, extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
