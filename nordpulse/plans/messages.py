@@ -81,6 +81,12 @@ def parse_price_messages(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def price_message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Price topic messages that are not valid records, with the reason."""
+    _, rejects = price_records(read_table(spark, base, "raw_messages"))
+    return rejects
+
+
 def station_records(messages: DataFrame, topic: str = "station_obs") -> tuple[DataFrame, DataFrame]:
     """Flat typed station rows from the station topic's nested JSON, and the rejects."""
     parsed = _parse(of_topic(messages, topic), schemas.STATION_RECORD)

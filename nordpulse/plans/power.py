@@ -58,6 +58,12 @@ def power_forecast_ingest(spark: SparkSession, base: str) -> DataFrame:
     return power_archive(read_table(spark, base, "power_forecasts"))
 
 
+def power_forecast_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Power forecast rows failing validation, with the failing required fields."""
+    _, rejects = split_valid(read_table(spark, base, "power_forecasts"))
+    return rejects
+
+
 def revisions(archive: DataFrame) -> DataFrame:
     """Per zone, type and UTC day: slots, pairs and mean (absolute) revision
     from the day-ahead to the current forecast."""

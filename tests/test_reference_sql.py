@@ -24,6 +24,7 @@ JOBS = {
     "unpublished_price_keys": prices.unpublished_price_keys,
     "power_forecast_ingest": power.power_forecast_ingest,
     "power_forecast_revisions": power.power_forecast_revisions,
+    "power_forecast_rejects": power.power_forecast_rejects,
     "station_observation_rows": observations.station_observation_rows,
     "zone_observation_avg": observations.zone_observation_avg,
     "station_poll_rows": observations.station_poll_rows,
