@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str,
@@ -24,5 +27,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str,
     if order not in rest:
         rest.append(order)
     pick = F.max_by if last else F.min_by
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(isinstance(types[c], _FIXED_WIDTH) for c in rest):
+        # Fixed-width buffers keep the aggregate hash-based (no sort per task).
+        picks = [pick(F.col(c), F.col(order)).alias(c) for c in rest]
+        return df.groupBy(*keys).agg(*picks).select(*keys, *rest)
     packed = pick(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_row")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col("_row." + c).alias(c) for c in rest])

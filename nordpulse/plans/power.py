@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordpulse.functions.text import record_key
-from nordpulse.functions.timefmt import parse_utc_plain, parse_wall_clock
+from nordpulse.functions.timefmt import PLAIN, parse_utc_plain, parse_wall_clock
 from nordpulse.operators.dedup import first_per_key
 from nordpulse.sources.tables import read_table
 
@@ -35,17 +35,20 @@ def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def first_fetches(valid: DataFrame) -> DataFrame:
     """The smallest-``seq`` valid row per slot, zone and type, typed for the archive."""
-    first = first_per_key(valid, ["slot_utc", "price_area", "forecast_type"], "seq",
-                          ["minutes5_utc", "minutes5_dk", *FORECAST_FIELDS,
-                           "timestamp_utc", "timestamp_dk"])
+    typed = (valid.withColumn("slot_dk", parse_wall_clock("minutes5_dk"))
+             .withColumn("made_utc", parse_utc_plain("timestamp_utc"))
+             .withColumn("made_dk", parse_wall_clock("timestamp_dk")))
+    first = first_per_key(typed, ["slot_utc", "price_area", "forecast_type"], "seq",
+                          ["slot_dk", *FORECAST_FIELDS, "made_utc", "made_dk"])
+    # Valid slot texts parse strictly, so the text as given is the formatted instant.
     return first.select(
         F.col("slot_utc").alias("minutes5_utc"),
-        parse_wall_clock("minutes5_dk").alias("minutes5_dk"),
+        F.col("slot_dk").alias("minutes5_dk"),
         "price_area", "forecast_type", *FORECAST_FIELDS,
-        parse_utc_plain("timestamp_utc").alias("timestamp_utc"),
-        parse_wall_clock("timestamp_dk").alias("timestamp_dk"),
+        F.col("made_utc").alias("timestamp_utc"),
+        F.col("made_dk").alias("timestamp_dk"),
         "seq",
-        record_key("minutes5_utc", "price_area", "forecast_type").alias("record_key"))
+        record_key(F.date_format("slot_utc", PLAIN), "price_area", "forecast_type").alias("record_key"))
 
 
 def power_archive(feed: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def archive_rows(valid: DataFrame) -> DataFrame:
     """First valid fetch per (UTC hour, zone), shaped as an archive row."""
     first = first_per_key(
         valid, ["hour_utc_ts", "price_area"], "seq",
-        ["hour_utc", "hour_dk_ts", "spot_price_dkk", "spot_price_eur", "fetched_at"])
+        ["hour_dk_ts", "spot_price_dkk", "spot_price_eur", "fetched_at"])
+    # Valid hour texts parse strictly, so the text as given is the formatted instant.
     return first.select(
         F.col("hour_utc_ts").alias("hour_utc"),
         F.col("hour_dk_ts").alias("hour_dk"),
@@ -68,7 +69,7 @@ def archive_rows(valid: DataFrame) -> DataFrame:
         F.col("spot_price_dkk").cast("double").alias("spot_price_dkk"),
         F.col("spot_price_eur").cast("double").alias("spot_price_eur"),
         "seq",
-        record_key(F.col("hour_utc"), F.col("price_area")).alias("record_key"),
+        record_key(F.date_format("hour_utc_ts", PLAIN), F.col("price_area")).alias("record_key"),
         "fetched_at",
     )
 
