@@ -54,3 +54,8 @@ def training_table(spark: SparkSession, base: str) -> DataFrame:
     """Hourly zone weather joined with the same zone's hourly spot price."""
     return hourly_training_rows(_zone_avg(spark, base),
                                 price_archive(read_table(spark, base, "price_feed")))
+
+
+def write_training_table(spark: SparkSession, base: str, path: str) -> None:
+    """Write the hourly training rows (zone weather and price) as Parquet for the model."""
+    training_table(spark, base).write.mode("overwrite").parquet(path)

@@ -234,3 +234,20 @@ def request_plan(stations: DataFrame, parameters=WEATHER_PARAMETERS) -> DataFram
 def observation_requests(spark: SparkSession, base: str) -> DataFrame:
     """The observation poll's request plan: five requests per registered station."""
     return request_plan(read_table(spark, base, "stations"))
+
+
+def write_observation_tables(spark: SparkSession, base: str, out_dir: str) -> None:
+    """One read of the features feeds the station rows, the zone means and the rejects.
+
+    The per-(station, window) aggregate is written once and the three outputs
+    are derived from that table, so the feature scan and its shuffle run once.
+    """
+    stations = read_table(spark, base, "stations")
+    groups_path = f"{out_dir}/station_windows"
+    _groups(spark, base).withColumn("day", F.to_date("window_start")) \
+        .write.mode("overwrite").partitionBy("day").parquet(groups_path)
+    groups = spark.read.parquet(groups_path).drop("day")
+    rows, rejects = split_station_rows(groups, stations)
+    station_rows(groups, stations).write.mode("overwrite").parquet(f"{out_dir}/station_rows")
+    zone_means(groups, stations).write.mode("overwrite").parquet(f"{out_dir}/zone_means")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")

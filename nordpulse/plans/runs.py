@@ -189,3 +189,27 @@ def manifest(spark: SparkSession, files: DataFrame, as_of: str = DEFAULT_AS_OF)
 def forecast_manifest(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The manifest of forecast files for the download workers."""
     return manifest(spark, read_table(spark, base, "forecast_files"), as_of)
+
+
+def append_audit(audit_rows: DataFrame, path: str, as_of: str = DEFAULT_AS_OF) -> int:
+    """Append one audit row per run and outcome not yet recorded; returns rows added.
+
+    Rerunning with the same status adds nothing; a run whose status changes
+    (missing -> complete) gets a new row.
+    """
+    from nordpulse.sinks.archive import append_new_keys
+    rows = audit_rows.withColumn("as_of", F.lit(as_of))
+    return append_new_keys(rows, path, ["model_run", "status", "publishable", "expired"])
+
+
+def write_manifest(files: DataFrame, path: str, publish=None) -> int:
+    """Add new manifest files to the table the download workers read.
+
+    ``publish`` receives each new file's record keyed by ``file_id`` before it
+    is written (see ``sinks.topics``).
+    """
+    from nordpulse.sinks.archive import append_new_keys
+    from nordpulse.sinks.topics import records
+    hook = None if publish is None else (
+        lambda new: publish(records(new, "file_id", ["url", "model_run", "valid_time", "lead_hours"])))
+    return append_new_keys(files, path, ["file_id"], before_write=hook)
