@@ -20,6 +20,7 @@ from nordpulse.functions.timefmt import (format_utc_z, parse_utc_z, seconds_betw
 from nordpulse.functions.weather import circular_mean_deg
 from nordpulse.operators.joins import broadcast_if_small
 from nordpulse.schemas import WEATHER_PARAMETERS
+from nordpulse.sinks.archive import cluster_for_write
 from nordpulse.sources.tables import read_table
 
 LATE_AFTER_S = 3 * 3600   # the live stream accepts features up to three hours late
@@ -244,8 +245,8 @@ def write_observation_tables(spark: SparkSession, base: str, out_dir: str) -> No
     """
     stations = read_table(spark, base, "stations")
     groups_path = f"{out_dir}/station_windows"
-    _groups(spark, base).withColumn("day", F.to_date("window_start")) \
-        .write.mode("overwrite").partitionBy("day").parquet(groups_path)
+    windows = _groups(spark, base).withColumn("day", F.to_date("window_start"))
+    cluster_for_write(windows, ["day"]).write.mode("overwrite").partitionBy("day").parquet(groups_path)
     groups = spark.read.parquet(groups_path).drop("day")
     rows, rejects = split_station_rows(groups, stations)
     station_rows(groups, stations).write.mode("overwrite").parquet(f"{out_dir}/station_rows")

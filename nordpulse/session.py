@@ -15,6 +15,8 @@ def build_session(master: str = "local[*]", app_name: str = "nordpulse",
     Times are interpreted in UTC, adaptive execution re-plans joins and
     coalesces small shuffle partitions at run time, and the web UI stays off.
     On a cluster, pass the cluster's master and leave partition counts to AQE.
+    Streaming state lives in RocksDB (off the JVM heap, changelog checkpoints)
+    because the observation streams keep every window's state.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
@@ -23,7 +25,11 @@ def build_session(master: str = "local[*]", app_name: str = "nordpulse",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

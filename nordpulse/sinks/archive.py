@@ -57,15 +57,25 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
         df.unpersist()
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append ``df``; with partition columns, rows are first rebalanced on them.
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output folder so each folder gets few files.
 
-    The ``rebalance`` hint lets adaptive execution merge small partitions and
-    split a skewed one (a hot topic-day), so each folder gets few files and no
-    single task writes a third of the data.
+    With adaptive execution the ``rebalance`` hint merges small partitions and
+    splits a skewed one (a hot topic-day).  Streaming micro-batches run with
+    adaptive execution off, where the hint is dropped and every task would
+    write a file into every folder; there the rows are range-partitioned on
+    the folder columns plus a row hash instead, so a folder's rows go to one
+    or a few neighbouring tasks and a hot folder is still split by the hash.
     """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") == "true":
+        return df.hint("rebalance", *partition_by)
+    return df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
+
+
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append ``df``; with partition columns, rows are first clustered by folder."""
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        df = cluster_for_write(df, partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
