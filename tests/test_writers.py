@@ -39,3 +39,37 @@ def test_training_table_written(spark, tmp_path):
     path = str(tmp_path / "training")
     daily.write_training_table(spark, base("sf0.01"), path)
     assert spark.read.parquet(path).count() == daily.training_table(spark, base("sf0.01")).count()
+
+
+def _files_per_folder(path):
+    counts = {}
+    for folder, _, names in os.walk(path):
+        n = sum(1 for name in names if name.endswith(".parquet"))
+        if n:
+            counts[folder] = n
+    return counts
+
+
+def test_partitioned_writes_cluster_rows_by_folder_with_adaptive_execution_off(spark, tmp_path):
+    # Streaming micro-batches run with adaptive execution off; the write must
+    # still put each folder's rows into few files, and a hot day must not end
+    # up in a single task's file.
+    from pyspark.sql import functions as F
+
+    from nordpulse.sinks.archive import append_rows
+
+    days = (spark.range(0, 40_000, 1, 8)
+            .withColumn("day", F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 20))
+            .withColumn("day", F.date_add(F.lit("2024-01-01").cast("date"), F.col("day").cast("int"))))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        append_rows(days, str(tmp_path / "t"), ["day"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    counts = _files_per_folder(str(tmp_path / "t"))
+    assert len(counts) == 20
+    assert sum(counts.values()) <= 20 + 8
+    hot = [n for folder, n in counts.items() if folder.endswith("day=2024-01-01")]
+    assert hot and hot[0] >= 2
+    back = spark.read.parquet(str(tmp_path / "t"))
+    assert back.count() == 40_000 and back.select("id").distinct().count() == 40_000
