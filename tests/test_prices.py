@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -107,3 +110,14 @@ def test_plan_dedup_is_aggregate_with_partial_combine(spark):
     df = feed(spark, [(1, "2024-10-01T10:00:00", "2024-10-01T12:00:00", "DK1", 1.0, 1.0)])
     plan = prices.price_archive(df)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min_by" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("offset,limit", [(0, 7), (100, 10_000), (250, 50), (10**9, 10)])
+def test_deep_page_numbering_matches_top_k(spark, offset, limit):
+    archive = prices.price_backfill_archive(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    top_k = prices.page(archive, offset, limit).collect()
+    numbered = prices.page(archive, offset, limit, top_k_max_rows=0).collect()
+    assert sorted(map(tuple, numbered)) == sorted(map(tuple, top_k))
+    total = archive.count()
+    assert len(numbered) == max(0, min(limit, total - offset))
+    assert sorted(r["row_no"] for r in numbered) == list(range(offset + 1, offset + 1 + len(numbered)))
