@@ -8,6 +8,7 @@ the anti-join reads only the partitions the new rows fall into.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +23,45 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+MAX_FLOOR_GROUPS = 1_000   # above this many groups the floor predicate is left out
+
+
+def _floor_predicate(df: DataFrame, floor: tuple[str, Sequence[str]]):
+    """``OR`` over the groups of ``df`` of ``group = g AND col >= min(col in g)``.
+
+    A key of ``df`` can only match archived keys at or above its group's
+    smallest value (e.g. a broker partition's smallest offset in the batch),
+    so the predicate is exact; Parquet statistics then skip older files.
+    Returns ``None`` when there are too many groups for one predicate.
+    """
+    col, groups = floor
+    mins = df.groupBy(*groups).agg(F.min(col).alias("_floor")).limit(MAX_FLOOR_GROUPS + 1).collect()
+    if not mins or len(mins) > MAX_FLOOR_GROUPS:
+        return None
+    terms = []
+    for row in mins:
+        term = F.col(col) >= F.lit(row["_floor"])
+        for g in groups:
+            term = term & (F.col(g).isNull() if row[g] is None else F.col(g) == F.lit(row[g]))
+        terms.append(term)
+    return reduce(lambda a, b: a | b, terms)
+
+
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
                     partition_by: Sequence[str] = (),
-                    before_write: Callable[[DataFrame], None] | None = None) -> int:
+                    before_write: Callable[[DataFrame], None] | None = None,
+                    floor: tuple[str, Sequence[str]] | None = None) -> int:
     """Append the rows of ``df`` whose ``keys`` are not archived yet; returns their count.
 
     ``df`` should hold one row per key (dedup first).  With ``partition_by``
     the archive is written in partition folders and the existing keys are read
     only from the partitions present in ``df`` (a short list of values, e.g.
-    months or landing dates, gathered from the new rows).  ``before_write``
-    receives the new rows before they are archived (used to publish them, so a
-    failure between the two steps republishes rather than loses a record).
+    months or landing dates, gathered from the new rows).  ``floor`` =
+    ``(column, group columns)`` names a key column that grows within each group
+    (offsets within a broker partition); existing keys are then read only from
+    each group's smallest new value upwards.  ``before_write`` receives the new
+    rows before they are archived (used to publish them, so a failure between
+    the two steps republishes rather than loses a record).
     """
     spark = df.sparkSession
     df = df.persist()
@@ -44,6 +73,10 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
             for col in partition_by:
                 values = [r[0] for r in df.select(col).distinct().collect()]
                 old = old.where(F.col(col).isin(values))
+            if floor is not None:
+                predicate = _floor_predicate(df, floor)
+                if predicate is not None:
+                    old = old.where(predicate)
             new = df.join(old.select(*keys), list(keys), "left_anti")
         new = new.persist()
         count = new.count()

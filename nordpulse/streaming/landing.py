@@ -2,7 +2,9 @@
 
 Messages are written as Parquet partitioned by topic and UTC landing date.
 Each micro-batch drops keys (topic, partition, offset) already landed, so a
-message replayed by the source or read again after a restart lands once.
+message replayed by the source or read again after a restart lands once.  The
+check reads only the touched topic-days, and within them only offsets at or
+above each broker partition's smallest offset in the batch.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ def start_landing(messages: DataFrame, landed_path: str, checkpoint: str,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.dropDuplicates(KEYS)
                 .withColumn("landing_date", F.to_date("msg_time")))
-        append_new_keys(rows, landed_path, KEYS, ["topic", "landing_date"])
+        append_new_keys(rows, landed_path, KEYS, ["topic", "landing_date"],
+                        floor=("msg_offset", ["topic", "partition_id"]))
 
     return start(messages.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 

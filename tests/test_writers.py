@@ -73,3 +73,23 @@ def test_partitioned_writes_cluster_rows_by_folder_with_adaptive_execution_off(s
     assert hot and hot[0] >= 2
     back = spark.read.parquet(str(tmp_path / "t"))
     assert back.count() == 40_000 and back.select("id").distinct().count() == 40_000
+
+
+def test_offset_floor_keeps_new_keys_exact(spark, tmp_path):
+    from nordpulse.sinks.archive import append_new_keys
+
+    path = str(tmp_path / "landed")
+    schema = "topic string, partition_id int, msg_offset bigint, v string"
+    first = [("a", p, o, "x") for p in (0, 1) for o in range(10)] + [("b", 0, 3, "x")]
+    floor = ("msg_offset", ["topic", "partition_id"])
+    keys = ["topic", "partition_id", "msg_offset"]
+    assert append_new_keys(spark.createDataFrame(first, schema), path, keys, ["topic"], floor=floor) == 21
+    # Replays overlapping the tail, a new partition, a new topic and a null offset.
+    second = [("a", 0, o, "y") for o in range(5, 13)] + [("a", 1, 0, "y"), ("a", 2, 0, "y"),
+                                                        ("b", 0, 3, "y"), ("c", 0, None, "y")]
+    assert append_new_keys(spark.createDataFrame(second, schema), path, keys, ["topic"], floor=floor) == 5
+    stored = spark.read.parquet(path)
+    assert stored.count() == 26
+    assert stored.where("v = 'y'").select("topic", "partition_id", "msg_offset").orderBy(
+        "topic", "partition_id", "msg_offset").collect() == [
+        ("a", 0, 10), ("a", 0, 11), ("a", 0, 12), ("a", 2, 0), ("c", 0, None)]
