@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from nordpulse.llm.components import connected_components
 from nordpulse.llm.work import sorted_groups, stored, table
+from nordpulse.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 # Sorted orders, and hashes that the members of a region have in common.  Two
@@ -184,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
                .repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "doc_id"))
     regions = (ordered.mapInPandas(_regions, "members array<long>").distinct()
                .select(F.xxhash64("members").alias("region"), F.explode("members").alias("doc_id")))
-    candidates = (stored(regions, "regions").join(texts, "doc_id")
+    candidates = (texts.join(broadcast_if_small(stored(regions, "regions")), "doc_id")
                   .repartition("region").sortWithinPartitions("region", "doc_id"))
     links = candidates.mapInPandas(_confirm(percent), "a long, b long")
     groups = connected_components(links)
