@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -62,32 +63,44 @@ def record_at(content: bytes | memoryview, offset: int) -> tuple[memoryview, int
 class WordEncoder:
     """Encode texts word by word, remembering words.
 
-    Only for tokenizers that never join characters across a space and drop the
-    space itself, so that a text's ids are its words' ids in order.
+    Only for tokenizers that lower-case, never join characters across white
+    space and drop it, so that a text's ids are its words' ids in order.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+
+    @staticmethod
+    def _words(text: str) -> list[bytes]:
+        data = text.encode()
+        # Special tokens keep their case, so a text that may hold one does too.
+        return (data if b"<|" in data else data.lower()).replace(b"\n", b" ").split(b" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers of ``dtype``."""
-        split = [text.split(" ") for text in texts]
+        split = [self._words(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
         for begin in range(0, len(new), 10_000):
             part = new[begin:begin + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             self.known.update(zip(part, [np.array(e.ids, self.dtype).tobytes() for e in encoded]))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(path)
+
+
 def _records(tokenizer: str, end_id: int):
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for begin in range(0, len(batch), 500):
