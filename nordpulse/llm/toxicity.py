@@ -24,8 +24,9 @@ from nordpulse.llm.work import stored, table
 MAX_EXAMPLES, MAX_TERMS = 20_000, 2_000
 # Lengths of the word beginnings that count as terms.
 BEGINNINGS = range(3, 8)
-# A term needs this many examples and this chi-squared statistic.
-MIN_SUPPORT, MIN_CHI2 = 5, 40.0
+# A term needs this many examples, this chi-squared statistic, and this much of
+# it per example: with many examples even meaningless differences are certain.
+MIN_SUPPORT, MIN_CHI2, MIN_EFFECT = 5, 40.0, 0.01
 NEIGHBOURS, BLOCK = 15, 64
 # Added to distances, so that an exact match doesn't outvote all others, and
 # weight of the overall rate in a vote.
@@ -104,24 +105,31 @@ class ExampleIndex:
         for term, weight in present:
             blocks, tops = self.tops[term]
             bounds[blocks] += weight * tops
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for begin in range(0, len(order), 8):
-            if len(places) == k and bounds[order[begin]] < cosines[-1] - 1e-12:
-                break
-            for block in order[begin:begin + 8]:
-                scores = np.zeros(BLOCK)
-                for term, weight in present:
-                    where, values = self.postings[term]
-                    low, high = np.searchsorted(where, (block * BLOCK, (block + 1) * BLOCK))
-                    scores[where[low:high] - block * BLOCK] += weight * values[low:high]
-                hits = np.flatnonzero(scores)
-                places = np.concatenate([places, hits + block * BLOCK])
-                cosines = np.concatenate([cosines, scores[hits]])
-            best = np.lexsort((places, -cosines.round(12)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        # The most promising blocks set a mark; then only blocks that can reach it are read.
+        first = bounds >= np.sort(bounds)[-8:].min(initial=0.0)
+        first &= bounds > 0
+        places, cosines = self._best(present, first, k)
+        if len(places) == k:
+            rest = bounds >= cosines[-1] - 1e-9
+        else:
+            rest = bounds > 0
+        return self._best(present, rest, k) if (rest & ~first).any() else (places, cosines)
+
+    def _best(self, present: list[tuple[int, float]], blocks: np.ndarray,
+              k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best examples within the marked blocks."""
+        scores = np.zeros(len(self.ids))
+        for term, weight in present:
+            where, values = self.postings[term]
+            read = blocks[where // BLOCK]
+            scores[where[read]] += weight * values[read]
+        places = np.flatnonzero(scores)
+        cosines = scores[places].round(12)
+        if len(places) > k:
+            likely = cosines >= np.partition(cosines, -k)[-k]
+            places, cosines = places[likely], cosines[likely]
+        order = np.lexsort((places, -cosines))[:k]
+        return places[order], cosines[order]
 
     def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
         """Share of toxic votes and the ids of the examples that voted."""
@@ -178,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where((present >= MIN_SUPPORT) & (present < count))
               .withColumn("chi2", excess * excess * count / spread)
-              .where(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS))
+              .where(F.col("chi2") >= max(MIN_CHI2, MIN_EFFECT * count)).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS))
     vocabulary = {row["term"]: at for at, row in enumerate(ranked.collect())}
     found = dict(texts.mapInPandas(_frequencies(vocabulary), "term int, docs long")
                  .groupBy("term").agg(F.sum("docs")).collect())
