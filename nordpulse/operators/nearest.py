@@ -95,6 +95,9 @@ def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, targ
         base_bin_deg = _bucket_size(t)
     offsets = F.array(*[F.struct(F.lit(a).alias("dlat"), F.lit(b).alias("dlon"))
                         for a, b in _OFFSETS])
+    # Longitudes at which a target counts: beside the date line also beyond it.
+    images = F.when(F.abs("_tlon") > 90, F.array(F.col("_tlon"), F.col("_tlon") - F.signum("_tlon") * 360)
+                    ).otherwise(F.array("_tlon"))
     settled = []
     pending = q
     cached = [t]
@@ -107,8 +110,9 @@ def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, targ
                  .withColumn("_blat", F.floor(F.col("_qlat") / bin_deg) + F.col("_o.dlat"))
                  .withColumn("_blon", F.floor(F.col("_qlon") / bin_deg) + F.col("_o.dlon"))
                  .drop("_o"))
-        cells = (t.withColumn("_blat", F.floor(F.col("_tlat") / bin_deg))
-                 .withColumn("_blon", F.floor(F.col("_tlon") / bin_deg)))
+        cells = (t.withColumn("_slon", F.explode(images))
+                 .withColumn("_blat", F.floor(F.col("_tlat") / bin_deg))
+                 .withColumn("_blon", F.floor(F.col("_slon") / bin_deg)).drop("_slon"))
         if last:
             # One block spans the globe: every target is a candidate.
             probe = pending.withColumn("_blat", F.lit(0)).withColumn("_blon", F.lit(0))

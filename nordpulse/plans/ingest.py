@@ -10,7 +10,7 @@ so a rerun or a replayed micro-batch adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nordpulse import schemas
-from nordpulse.plans import power, prices
+from nordpulse.plans import power, prices, topics
 from nordpulse.session import work_dir
 from nordpulse.sinks.archive import append_new_keys, read_existing
-from nordpulse.sinks.topics import records
+from nordpulse.sinks.topics import records, write_records_to_files
 from nordpulse.sources.tables import read_table
 
 
@@ -36,9 +36,16 @@ class DatasetSpec:
     first_fetches: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     time_column: str
-    record_key: str = "record_key"
+    topic: str
+    to_records: Callable[[DataFrame], DataFrame]
+    filters: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     reject_key: str = "seq"
-    record_fields: tuple[str, ...] = field(default=())
+
+    def select(self, feed: DataFrame) -> DataFrame:
+        """The feed's rows that have one of the allowed values in every filtered column."""
+        for column, allowed in self.filters.items():
+            feed = feed.where(F.col(column).isin(*allowed))
+        return feed
 
     def partition_column(self, df: DataFrame) -> DataFrame:
         """Archive partition: the UTC month of the key's time (``yyyy-MM``)."""
@@ -49,16 +56,17 @@ PRICES = DatasetSpec(
     name="spot_prices", table="price_feed", schema=schemas.PRICE_FEED,
     split_valid=lambda feed: prices.split_valid(feed),
     first_fetches=lambda valid: prices.archive_rows(valid).drop("fetched_at"),
-    keys=("hour_utc", "price_area"), time_column="hour_utc",
-    record_fields=("hour_utc", "hour_dk", "price_area", "spot_price_dkk", "spot_price_eur"),
+    keys=("hour_utc", "price_area"), time_column="hour_utc", topic="spot_price",
+    to_records=topics.price_records, filters={"price_area": schemas.HOME_ZONES},
 )
 
 POWER_FORECASTS = DatasetSpec(
     name="power_forecasts", table="power_forecasts", schema=schemas.POWER_FORECASTS,
     split_valid=power.split_valid, first_fetches=power.first_fetches,
     keys=("minutes5_utc", "price_area", "forecast_type"), time_column="minutes5_utc",
-    record_fields=("minutes5_utc", "minutes5_dk", "price_area", "forecast_type",
-                   *power.FORECAST_FIELDS),
+    topic="power_forecast", to_records=lambda rows: records(
+        rows, "record_key", ["minutes5_utc", "minutes5_dk", "price_area", "forecast_type",
+                             *power.FORECAST_FIELDS]),
 )
 
 SPECS = {spec.name: spec for spec in (PRICES, POWER_FORECASTS)}
@@ -73,9 +81,9 @@ def archive_batch(spec: DatasetSpec, feed: DataFrame, archive_path: str,
     ``publish`` receives the topic records of the new keys before they are
     archived.
     """
-    valid, rejects = spec.split_valid(feed)
+    valid, rejects = spec.split_valid(spec.select(feed))
     first = spec.partition_column(spec.first_fetches(valid))
-    hook = None if publish is None else (lambda new: publish(new_records(spec, new)))
+    hook = None if publish is None else (lambda new: publish(spec.to_records(new)))
     n_new = append_new_keys(first, archive_path, spec.keys, ["part_month"], hook)
     n_rejected = 0
     if rejects_path is not None:
@@ -83,11 +91,6 @@ def archive_batch(spec: DatasetSpec, feed: DataFrame, archive_path: str,
     return n_new, n_rejected
 
 
-def new_records(spec: DatasetSpec, archived: DataFrame) -> DataFrame:
-    """Topic records (key = record key, JSON value) for archived rows."""
-    return records(archived, spec.record_key, list(spec.record_fields))
-
-
 def ingest(spark: SparkSession, spec: DatasetSpec, base: str, out_dir: str) -> DataFrame:
     """Backfill one dataset from its table below ``base`` into ``out_dir``.
 
@@ -95,7 +98,9 @@ def ingest(spark: SparkSession, spec: DatasetSpec, base: str, out_dir: str) -> D
     """
     feed = read_table(spark, base, spec.table)
     archive_path, rejects_path = f"{out_dir}/archive", f"{out_dir}/rejects"
-    n_new, n_rejected = archive_batch(spec, feed, archive_path, rejects_path)
+    n_new, n_rejected = archive_batch(
+        spec, feed, archive_path, rejects_path,
+        publish=lambda recs: write_records_to_files(recs, f"{out_dir}/published", spec.topic))
     archived = read_existing(spark, archive_path)
     total = archived.count() if archived is not None else 0
     return spark.createDataFrame([(spec.name, n_new, n_rejected, total, archive_path)],

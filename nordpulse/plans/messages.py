@@ -36,8 +36,19 @@ def drop_empty_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the text is one JSON object and nothing else.
+
+    JSON readers stop at the end of the first value.  Within an array, text or a
+    second object after it is an error or counts as another element.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.json_object_keys(value).isNotNull() & F.coalesce(alone, F.lit(False)) & value.rlike(r"\}\s*$")
+
+
+def _not_finite(number: Column) -> Column:
+    """True for NaN and infinities, which JSON readers accept as text."""
+    number = number.cast("double")
+    return F.coalesce(F.isnan(number) | (F.abs(number) == float("inf")), F.lit(False))
 
 
 def _parse(messages: DataFrame, schema) -> DataFrame:
@@ -64,6 +75,7 @@ def price_records(messages: DataFrame, topic: str = "spot_price") -> tuple[DataF
     reason = (F.when(F.col("msg_value").isNull(), "null_value")
               .when(~F.col("_obj"), "malformed")
               .when(missing, "missing_field")
+              .when(_not_finite(r("SpotPriceDKK")) | _not_finite(r("SpotPriceEUR")), "malformed")
               .when(parse_utc_plain(r("HourUTC")).isNull(), "unreadable_time"))
     valid, rejects = _split(parsed, reason)
     rows = valid.select("partition_id", "msg_offset", "msg_key",
@@ -92,7 +104,7 @@ def station_records(messages: DataFrame, topic: str = "station_obs") -> tuple[Da
     parsed = _parse(of_topic(messages, topic), schemas.STATION_RECORD)
     values_missing = F.lit(False)
     for p in schemas.WEATHER_PARAMETERS:
-        values_missing = values_missing | F.col("r.values." + p).isNull()
+        values_missing = values_missing | F.col("r.values." + p).isNull() | _not_finite(F.col("r.values." + p))
     observed = parse_utc_z(F.col("r.properties.observed"))
     reason = (F.when(F.col("msg_value").isNull(), "null_value")
               .when(~F.col("_obj"), "malformed")

@@ -172,39 +172,23 @@ def price_period_window(spark: SparkSession, base: str,
     return rows.select("hour_utc", "hour_dk", "price_area", "spot_price_dkk", "spot_price_eur", "seq")
 
 
-TOP_K_MAX_ROWS = 1_000_000   # deepest page end served by a top-k; deeper pages number every row
-
-
-def page(archive: DataFrame, offset: int, limit: int,
-         top_k_max_rows: int = TOP_K_MAX_ROWS) -> DataFrame:
+def page(archive: DataFrame, offset: int, limit: int) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of the archive, newest hour first, then area.
 
-    For a page ending within ``top_k_max_rows``, ``orderBy().limit()`` plans as
-    a distributed top-k (each task keeps its best ``offset + limit`` rows) and
-    only that bounded set is numbered.  Deeper pages would make every task,
-    and the final merge, hold ``offset + limit`` rows, so they are numbered in
-    place instead: the archive is range-partitioned in page order and
-    checkpointed, rows are numbered inside each partition, and each
-    partition's start comes from the counts of the partitions before it (one
-    row per partition).  Only the page's rows leave their partition.
+    Rows are counted per day first (one row per day).  Only the days that the
+    page overlaps are numbered, each on its own, so a deep page costs no more
+    than a shallow one.
     """
-    order = [F.col("hour_utc").desc(), F.col("price_area").asc()]
-    if offset + limit <= top_k_max_rows:
-        top = archive.orderBy(*order).limit(offset + limit)
-        numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered.where(F.col("row_no") > offset)
-    ranged = (archive.repartitionByRange(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-              .select("_part", "_start"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    numbered = (ranged.join(F.broadcast(starts), "_part")
-                .withColumn("row_no", (F.col("_start") + local).cast("bigint"))
-                .drop("_part", "_start"))
-    return numbered.where((F.col("row_no") > offset) & (F.col("row_no") <= offset + limit))
+    dated = archive.withColumn("_day", F.to_date("hour_utc"))
+    later = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (dated.groupBy("_day").agg(F.count("*").alias("_rows"))
+            .withColumn("_start", F.coalesce(F.sum("_rows").over(later), F.lit(0)))
+            .where((F.col("_start") < offset + limit) & (F.col("_start") + F.col("_rows") > offset)))
+    within = Window.partitionBy("_day").orderBy(F.desc("hour_utc"), "price_area")
+    return (dated.join(days.select("_day", "_start"), "_day")
+            .withColumn("row_no", (F.col("_start") + F.row_number().over(within)).cast("bigint"))
+            .where((F.col("row_no") > offset) & (F.col("row_no") <= offset + limit))
+            .drop("_day", "_start"))
 
 
 def price_page(spark: SparkSession, base: str, offset: int = 100, limit: int = 10_000) -> DataFrame:

@@ -30,10 +30,10 @@ def topic_record_read(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_records(archive: DataFrame, n_partitions: int | None = None) -> DataFrame:
-    """Archive rows as topic records keyed by record key; optionally pinned to a partition by zone."""
+    """Archive rows as topic records keyed by record key; optionally with a partition by that key."""
     partition = None
     if n_partitions:
-        partition = F.pmod(F.hash("price_area"), F.lit(n_partitions))
+        partition = F.pmod(F.hash("record_key"), F.lit(n_partitions))
     return records(archive.withColumn("hour_utc", F.date_format("hour_utc", "yyyy-MM-dd'T'HH:mm:ss"))
                    .withColumn("hour_dk", F.date_format("hour_dk", "yyyy-MM-dd'T'HH:mm:ss")),
                    "record_key",
@@ -45,7 +45,7 @@ def price_records(archive: DataFrame, n_partitions: int | None = None) -> DataFr
 
 
 def keyed_record_publish(spark: SparkSession, base: str, n_partitions: int = 6) -> DataFrame:
-    """Publish the price archive as keyed JSON records, partitioned by zone.
+    """Publish the price archive as keyed JSON records, spread over the partitions by key.
 
     Lands the records as Parquet (no broker here); ``sinks.topics.publish``
     sends the same DataFrame through the Kafka sink with lz4, acks=all and

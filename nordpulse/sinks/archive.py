@@ -14,37 +14,39 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nordpulse.operators.joins import broadcast_if_small
+
+
+# What reading says when the folder is missing or holds no file yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or ``None`` when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 
-MAX_FLOOR_GROUPS = 1_000   # above this many groups the floor predicate is left out
+def _from_floor(old: DataFrame, df: DataFrame, floor: tuple[str, Sequence[str]]) -> DataFrame:
+    """The rows of ``old`` that a key of ``df`` can match, given a column that grows per group.
 
-
-def _floor_predicate(df: DataFrame, floor: tuple[str, Sequence[str]]):
-    """``OR`` over the groups of ``df`` of ``group = g AND col >= min(col in g)``.
-
-    A key of ``df`` can only match archived keys at or above its group's
-    smallest value (e.g. a broker partition's smallest offset in the batch),
-    so the predicate is exact; Parquet statistics then skip older files.
-    Returns ``None`` when there are too many groups for one predicate.
+    The overall smallest new value reaches the scan as a filter; the smallest
+    value per group (a row per broker partition) then drops the rest.
     """
     col, groups = floor
-    mins = df.groupBy(*groups).agg(F.min(col).alias("_floor")).limit(MAX_FLOOR_GROUPS + 1).collect()
-    if not mins or len(mins) > MAX_FLOOR_GROUPS:
-        return None
-    terms = []
-    for row in mins:
-        term = F.col(col) >= F.lit(row["_floor"])
-        for g in groups:
-            term = term & (F.col(g).isNull() if row[g] is None else F.col(g) == F.lit(row[g]))
-        terms.append(term)
-    return reduce(lambda a, b: a | b, terms)
+    lowest = df.groupBy(*groups).agg(F.min(col).alias("_floor"))
+    least = lowest.agg(F.min("_floor")).first()[0]
+    if least is None:
+        return old
+    names = {g: f"_floor_{g}" for g in groups}
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(n)) for g, n in names.items()])
+    return (old.where(F.col(col) >= F.lit(least))
+            .join(broadcast_if_small(lowest.withColumnsRenamed(names)),
+                  same & (F.col(col) >= F.col("_floor")), "left_semi"))
 
 
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
@@ -74,9 +76,7 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
                 values = [r[0] for r in df.select(col).distinct().collect()]
                 old = old.where(F.col(col).isin(values))
             if floor is not None:
-                predicate = _floor_predicate(df, floor)
-                if predicate is not None:
-                    old = old.where(predicate)
+                old = _from_floor(old, df, floor)
             new = df.join(old.select(*keys), list(keys), "left_anti")
         new = new.persist()
         count = new.count()

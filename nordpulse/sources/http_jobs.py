@@ -1,6 +1,6 @@
 """Distributed HTTP fetches: one request per row, answered inside Spark tasks.
 
-The request table is spread over ``n_tasks`` partitions and each task calls
+The request table is spread over partitions of about ``per_task`` requests and each task calls
 the transport for its rows (``mapInPandas``, Arrow batches).  The raw answer
 comes back as text with its status; parsing is left to Spark's ``from_json``
 so the nested responses are flattened with built-in expressions.
@@ -42,7 +42,7 @@ def split_request(request: str) -> tuple[str, dict[str, str]]:
     return parts.path, dict(urllib.parse.parse_qsl(parts.query))
 
 
-def fetch(requests: DataFrame, transport, request_col: str = "request", n_tasks: int = 8) -> DataFrame:
+def fetch(requests: DataFrame, transport, request_col: str = "request", per_task: int = 50) -> DataFrame:
     """Answer every row's request; adds ``status`` and ``body`` (null body on failure)."""
     out_schema = T.StructType(requests.schema.fields + [
         T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())])
@@ -60,7 +60,7 @@ def fetch(requests: DataFrame, transport, request_col: str = "request", n_tasks:
                 bodies.append(body.decode("utf-8") if status == 200 else None)
             yield _plain(batch.assign(status=statuses, body=pd.Series(bodies, dtype=object)))
 
-    return requests.repartition(n_tasks).mapInPandas(run, out_schema)
+    return requests.repartition(max(1, -(-requests.count() // per_task))).mapInPandas(run, out_schema)
 
 
 def observation_features(fetched: DataFrame) -> DataFrame:

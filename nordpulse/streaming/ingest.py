@@ -44,7 +44,7 @@ def _run(spark: SparkSession, spec: DatasetSpec, base: str, name: str) -> DataFr
     out_dir = work_dir(spark, name)
     topic_dir = f"{out_dir}/published"
     query = start_ingest(spec, stream_table(spark, base, spec.table), out_dir,
-                         publish=lambda recs: write_records_to_files(recs, topic_dir, spec.name))
+                         publish=lambda recs: write_records_to_files(recs, topic_dir, spec.topic))
     drain(query)
     return read_existing(spark, f"{out_dir}/archive")
 

@@ -76,3 +76,12 @@ def test_capable_stations_filter(spark):
             ("5", "bad coords", [10.0], five, "DK1")]
     got = [r["station_id"] for r in geo.capable(spark.createDataFrame(rows, schemas.STATIONS)).collect()]
     assert sorted(got) == ["1", "2"]
+
+
+def test_the_date_line_is_no_border(spark):
+    queries = spark.createDataFrame([(1, 0.0, 179.9), (2, 0.0, -179.9), (3, 10.0, 180.0)], "q long, lat double, lon double")
+    targets = spark.createDataFrame([(1, 0.0, 179.0), (2, 0.0, -179.95), (3, 0.0, -178.0), (4, 10.0, -179.5), (5, 10.0, 170.0)],
+                                    "t long, lat double, lon double")
+    for size in (None, 0.5, 60.0):
+        got = nearest_targets(queries, "q", targets, "t", base_bin_deg=size).collect()
+        assert {r["q"]: r["t"] for r in got} == {1: 2, 2: 2, 3: 4}

@@ -61,3 +61,21 @@ def test_out_of_order_across_blocks(spark):
         row = messages.landing_stats(df, block_size=block).first()
         assert row["n_out_of_order"] == 2, block
         assert (row["n_messages"], row["min_offset"], row["max_offset"]) == (5, 0, 4)
+
+
+def test_values_with_more_than_one_object_or_odd_numbers_are_rejected(spark):
+    # Made-up records: valid ones with text, another object or a number that isn't one.
+    price = '{"HourUTC": "2024-10-01T10:00:00", "HourDK": "2024-10-01T12:00:00", "PriceArea": "DK1", ' \
+            '"SpotPriceDKK": 7.5, "SpotPriceEUR": 1.0}'
+    station = '{"stationId": "00001", "properties": {"observed": "2024-10-01T10:00:00Z"}, "values": {%s}}' % ", ".join(
+        f'"{p}": 1.0' for p in schemas.WEATHER_PARAMETERS)
+    scoring = '{"Temperature": "1,5", "Wind": "2", "Sunshine": "3", "Rain": "4"}'
+    when = dt.datetime(2024, 10, 1)
+    for topic, value, parse in (("spot_price", price, lambda m: messages.price_records(m)[0]),
+                                ("station_obs", station, lambda m: messages.station_records(m)[0]),
+                                ("weather_input", scoring, messages.scoring_records)):
+        values = [value, f" {value} \n", value + " trailing", value + value, f"{value}, {value}", value[:-1],
+                  value.replace("1.0", '"NaN"', 1) if "1.0" in value else "[]"]
+        rows = [(topic, 0, i, "k", v, when) for i, v in enumerate(values)]
+        df = spark.createDataFrame(rows, schemas.TABLES["raw_messages"])
+        assert sorted(r["msg_offset"] for r in parse(df).collect()) == [0, 1], topic

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from nordpulse import schemas
 from nordpulse.plans import observations as obs
@@ -104,4 +103,3 @@ def test_reporting_stations_estimate_is_close(spark):
             for i in range(40)]
     got = {r["zone"]: r["n_stations"] for r in obs.reporting_stations(features(spark, rows), stations(spark)).collect()}
     assert got == {"DK1": 2, "DK2": 1}
-    assert math.isclose(1, 1)

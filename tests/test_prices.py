@@ -113,11 +113,10 @@ def test_plan_dedup_is_aggregate_with_partial_combine(spark):
 
 
 @pytest.mark.parametrize("offset,limit", [(0, 7), (100, 10_000), (250, 50), (10**9, 10)])
-def test_deep_page_numbering_matches_top_k(spark, offset, limit):
+def test_pages_equal_the_sorted_archive(spark, offset, limit):
     archive = prices.price_backfill_archive(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
-    top_k = prices.page(archive, offset, limit).collect()
-    numbered = prices.page(archive, offset, limit, top_k_max_rows=0).collect()
-    assert sorted(map(tuple, numbered)) == sorted(map(tuple, top_k))
-    total = archive.count()
-    assert len(numbered) == max(0, min(limit, total - offset))
-    assert sorted(r["row_no"] for r in numbered) == list(range(offset + 1, offset + 1 + len(numbered)))
+    rows = sorted(archive.collect(), key=lambda r: r["price_area"])
+    rows.sort(key=lambda r: r["hour_utc"], reverse=True)
+    page = sorted(prices.page(archive, offset, limit).collect(), key=lambda r: r["row_no"])
+    expected = [(*row, at) for at, row in enumerate(rows, start=1)][offset:offset + limit]
+    assert [tuple(r) for r in page] == expected
