@@ -41,12 +41,17 @@ def start_forecast_stream(files: DataFrame, grid: DataFrame, stations: DataFrame
             if batch.isEmpty():
                 return
             slots = broadcast_if_small(batch.select("model_run", "valid_time").distinct())
-            cut = grid.join(slots, ["model_run", "valid_time"], "left_semi")
+            # The range of runs is a filter that reaches the scans of grid and output.
+            first_run, last_run = batch.agg(F.min("model_run"), F.max("model_run")).first()
+            of_runs = F.col("model_run").between(F.lit(first_run), F.lit(last_run))
+            cut = grid.where(of_runs).join(slots, ["model_run", "valid_time"], "left_semi")
             rows = station_samples(cut, stations, lookup).persist()
             published = read_existing(batch.sparkSession, station_path)
+            # Rows that this batch wrote before a restart still count as its own.
             new = rows if published is None else rows.join(
-                published.select("record_key"), "record_key", "left_anti")
-            new = new.persist()
+                published.where(of_runs & (F.col("batch_id") != batch_id)).select("record_key"),
+                "record_key", "left_anti")
+            new = new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
             append_new_keys(new, station_path, ["record_key"])
             # Zone means come from all of the batch's rows (every station of its
             # slots), so a batch replayed after the station append still writes them.
