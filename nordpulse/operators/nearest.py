@@ -38,7 +38,7 @@ def _level_bound_km(lat, lon, bin_deg: float):
 
 def _bucket_size(targets: DataFrame) -> float:
     """Bucket edge (degrees) giving about two targets per bucket on average."""
-    row = targets.agg(F.count(F.lit(1)).alias("n"),
+    row = targets.agg((F.count(F.lit(1)) / F.approx_count_distinct("_same")).alias("n"),
                       (F.max("_tlat") - F.min("_tlat")).alias("h"),
                       (F.max("_tlon") - F.min("_tlon")).alias("w")).first()
     if not row or not row["n"]:
@@ -72,10 +72,12 @@ def _materialise(out: DataFrame, cached: list[DataFrame]) -> DataFrame:
 def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, target_key: str,
                     query_lat: str = "lat", query_lon: str = "lon",
                     target_lat: str = "lat", target_lon: str = "lon",
-                    base_bin_deg: float | None = None) -> DataFrame:
+                    base_bin_deg: float | None = None, same: str | None = None) -> DataFrame:
     """For every query row, the target nearest by haversine distance.
 
-    Returns ``query_key, target_key, t_lat, t_lon, distance_km``.
+    Returns ``query_key, target_key, t_lat, t_lon, distance_km``.  With
+    ``same``, a column of both sides (such as a day), only targets with the
+    query's value count, a query is a key and value, and the column is returned.
     Ties go to the smallest ``target_key``.  Queries with a null position, or
     an empty target set, get no row.  ``queries`` is expected to be a
     dimension (stations, municipalities) and is broadcast behind a size check;
@@ -83,11 +85,12 @@ def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, targ
     first level's bucket size; by default it is derived from the targets'
     extent and count (one aggregate row) so a 3 x 3 block holds a few targets.
     """
-    q = (queries.select(F.col(query_key).alias("_qk"), F.col(query_lat).alias("_qlat"),
+    group = (F.col(same) if same else F.lit(0)).alias("_same")
+    q = (queries.select(group, F.col(query_key).alias("_qk"), F.col(query_lat).alias("_qlat"),
                         F.col(query_lon).alias("_qlon"))
          .where(F.col("_qlat").isNotNull() & F.col("_qlon").isNotNull())
-         .dropDuplicates(["_qk"]))
-    t = (targets.select(F.col(target_key).alias("_tk"), F.col(target_lat).alias("_tlat"),
+         .dropDuplicates(["_same", "_qk"]))
+    t = (targets.select(group, F.col(target_key).alias("_tk"), F.col(target_lat).alias("_tlat"),
                         F.col(target_lon).alias("_tlon"))
          .where(F.col("_tlat").isNotNull() & F.col("_tlon").isNotNull())
          .cache())
@@ -120,26 +123,27 @@ def nearest_targets(queries: DataFrame, query_key: str, targets: DataFrame, targ
         # A left join keeps queries without candidates (their ordering is null and
         # min_by skips it), so both the settled and the pending set derive from
         # one per-query aggregate and the lineage stays linear across levels.
-        cand = (broadcast_if_small(probe).join(cells, ["_blat", "_blon"], "left")
+        cand = (broadcast_if_small(probe).join(cells, ["_same", "_blat", "_blon"], "left")
                 .withColumn("_d", haversine_km("_qlat", "_qlon", "_tlat", "_tlon")))
         order = F.when(F.col("_tk").isNotNull(), F.struct("_d", "_tk"))
-        best = (cand.groupBy("_qk", "_qlat", "_qlon")
+        best = (cand.groupBy("_same", "_qk", "_qlat", "_qlon")
                 .agg(F.min_by(F.struct("_tk", "_tlat", "_tlon", "_d"), order).alias("_b"))
-                .select("_qk", "_qlat", "_qlon", "_b._tk", "_b._tlat", "_b._tlon", "_b._d"))
+                .select("_same", "_qk", "_qlat", "_qlon", "_b._tk", "_b._tlat", "_b._tlon", "_b._d"))
         if last:
             settled.append(best.where(F.col("_tk").isNotNull())
-                           .select("_qk", "_tk", "_tlat", "_tlon", "_d"))
+                           .select("_same", "_qk", "_tk", "_tlat", "_tlon", "_d"))
             break
         bound = _level_bound_km(F.col("_qlat"), F.col("_qlon"), bin_deg)
         best = _keep(best.withColumn("_ok", F.coalesce(F.col("_d") < bound, F.lit(False))), cached)
-        settled.append(best.where("_ok").select("_qk", "_tk", "_tlat", "_tlon", "_d"))
-        pending = best.where(~F.col("_ok")).select("_qk", "_qlat", "_qlon")
+        settled.append(best.where("_ok").select("_same", "_qk", "_tk", "_tlat", "_tlon", "_d"))
+        pending = best.where(~F.col("_ok")).select("_same", "_qk", "_qlat", "_qlon")
         if pending.isEmpty():
             break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
     out = _materialise(out, cached)
-    return out.select(F.col("_qk").alias(query_key), F.col("_tk").alias(target_key),
+    kept = [F.col("_same").alias(same)] if same else []
+    return out.select(*kept, F.col("_qk").alias(query_key), F.col("_tk").alias(target_key),
                       F.col("_tlat").alias("t_lat"), F.col("_tlon").alias("t_lon"),
                       F.col("_d").alias("distance_km"))

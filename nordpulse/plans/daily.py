@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nordpulse.plans.observations import station_groups, used_features, zone_means
+from nordpulse.operators.nearest import nearest_targets
+from nordpulse.plans.observations import (station_groups, station_observation_rows, used_features,
+                                          zone_means)
 from nordpulse.plans.prices import price_archive
 from nordpulse.schemas import WEATHER_PARAMETERS
+from nordpulse.session import work_dir
 from nordpulse.sources.tables import read_table
 
 
@@ -59,3 +62,38 @@ def training_table(spark: SparkSession, base: str) -> DataFrame:
 def write_training_table(spark: SparkSession, base: str, path: str) -> None:
     """Write the hourly training rows (zone weather and price) as Parquet for the model."""
     training_table(spark, base).write.mode("overwrite").parquet(path)
+
+
+MUNICIPALITY_AVERAGES = ["temp_dry", "cloud_cover", "humidity", "wind_speed"]
+
+
+def station_days(rows: DataFrame) -> DataFrame:
+    """Complete station rows averaged per station and UTC day, with the station's position."""
+    return (rows.groupBy("station_id", F.to_date("window_start").alias("day"))
+            .agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"), F.count("*").alias("n_windows"),
+                 *[F.avg(c).alias(c) for c in MUNICIPALITY_AVERAGES]))
+
+
+def municipality_weather(reported: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Per municipality and day, the weather at the nearest station that reported that day.
+
+    ``reported`` has the columns of :func:`station_days`.  Stations and
+    municipalities without a position are left out.
+    """
+    # One list of days, a few hundred per year, goes to every municipality.
+    days = reported.agg(F.array_sort(F.collect_set("day"))).first()[0]
+    wanted = (municipalities.select("muni_code", "lat", "lon")
+              .withColumn("day", F.explode(F.array(*map(F.lit, days)).cast("array<date>"))))
+    near = nearest_targets(wanted, "muni_code", reported, "station_id", same="day")
+    return near.join(reported, ["day", "station_id"]).select(
+        "muni_code", "day", "station_id", "distance_km", "n_windows", *MUNICIPALITY_AVERAGES)
+
+
+def municipality_daily_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Observed daily weather of every municipality, from the nearest reporting station.
+
+    The station days are stored once, so the observations are read once.
+    """
+    path = f"{work_dir(spark, 'municipality_daily_weather')}/station_days"
+    station_days(station_observation_rows(spark, base)).write.parquet(path)
+    return municipality_weather(spark.read.parquet(path), read_table(spark, base, "municipalities"))

@@ -38,7 +38,8 @@ def decimal_comma_features(spark: SparkSession, base: str) -> DataFrame:
         "usable")
 
 
-def _pipeline(features=FEATURES) -> Pipeline:
+def least_squares(features=FEATURES) -> Pipeline:
+    """Unregularised least squares of ``price`` on the lower-case feature columns."""
     cols = [f.lower() for f in features]
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="error")
     lr = LinearRegression(featuresCol="features", labelCol=LABEL, fitIntercept=True,
@@ -50,7 +51,7 @@ def _pipeline(features=FEATURES) -> Pipeline:
 def fit(training: DataFrame, features=FEATURES) -> PipelineModel:
     """Least-squares fit on the rows with every feature and the label present."""
     rows = numeric_features(training, features).where(F.col("usable"))
-    return _pipeline(features).fit(rows)
+    return least_squares(features).fit(rows)
 
 
 def coefficients(spark: SparkSession, model: PipelineModel, n_rows: int,

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from nordpulse.functions.text import record_key
 from nordpulse.functions.timefmt import PLAIN, parse_utc_plain, parse_wall_clock
 from nordpulse.operators.dedup import first_per_key
+from nordpulse.plans.prices import price_archive
 from nordpulse.sources.tables import read_table
 
 FORECAST_FIELDS = ["forecast_day_ahead", "forecast_5hour", "forecast_1hour", "forecast_current"]
+# Production types and the column that each feeds.
+PRODUCTION = {"Solar": "solar_mw", "Offshore Wind": "offshore_mw", "Onshore Wind": "onshore_mw"}
 KEY = ["minutes5_utc", "price_area", "forecast_type"]
 
 
@@ -81,3 +84,20 @@ def revisions(archive: DataFrame) -> DataFrame:
 def power_forecast_revisions(spark: SparkSession, base: str) -> DataFrame:
     """How much production forecasts move between day-ahead and the latest value."""
     return revisions(power_forecast_ingest(spark, base))
+
+
+def production_hours(archive: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per zone and hour: the mean day-ahead production of each type, and the price where there is one."""
+    hours = (archive.where(F.col("forecast_type").isin(list(PRODUCTION)))
+             .groupBy("price_area", F.date_trunc("hour", "minutes5_utc").alias("hour_utc"))
+             .agg(F.count_distinct("minutes5_utc").alias("n_slots"),
+                  *[F.avg(F.when(F.col("forecast_type") == kind, F.col("forecast_day_ahead"))).alias(name)
+                    for kind, name in PRODUCTION.items()]))
+    known = prices.select("price_area", "hour_utc", F.col("spot_price_eur").alias("price_eur"))
+    return hours.join(known, ["price_area", "hour_utc"], "left")
+
+
+def production_price_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly solar and wind forecasts beside the spot price of their zone."""
+    return production_hours(power_forecast_ingest(spark, base),
+                            price_archive(read_table(spark, base, "price_feed"), zones=None))

@@ -261,3 +261,66 @@ def unpublished_price_keys(spark: SparkSession, base: str) -> DataFrame:
     keys = unpublished_keys(price_backfill_archive(spark, base),
                             read_table(spark, base, "raw_messages"))
     return keys.select("record_key", "hour_utc", "price_area")
+
+
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every version of each hourly price with the span in which it was the known one.
+
+    Fetches are followed in ``seq`` order; a version begins where either price
+    differs from the fetch before.  All steps use the same keys, so the fetches
+    are shuffled once.
+    """
+    key = ["hour_utc", "price_area"]
+    fetches = split_valid(feed, zones=None)[0].select(
+        F.col("hour_utc_ts").alias("hour_utc"), "price_area", "seq", "fetched_at",
+        *[F.col(c).cast("double").alias(c) for c in ("spot_price_dkk", "spot_price_eur")])
+    in_order = Window.partitionBy(*key).orderBy("seq")
+    price = F.struct("spot_price_dkk", "spot_price_eur")
+    begins = ~price.eqNullSafe(F.lag(price).over(in_order))
+    versions = (fetches.withColumn("_begins", begins.cast("int"))
+                .withColumn("version_no", F.sum("_begins").over(in_order).cast("int"))
+                .groupBy(*key, "version_no")
+                .agg(*[F.min_by(c, "seq").alias(c) for c in ("spot_price_dkk", "spot_price_eur")],
+                     F.min("seq").alias("first_seq"), F.min_by("fetched_at", "seq").alias("known_from"),
+                     F.count("*").alias("n_fetches")))
+    next_from = F.lead("known_from").over(Window.partitionBy(*key).orderBy("version_no"))
+    return versions.select(*key, "version_no", "spot_price_dkk", "spot_price_eur", "first_seq",
+                           "known_from", next_from.alias("known_to"), "n_fetches")
+
+
+def price_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """What was known about every hourly price, and when."""
+    return version_history(read_table(spark, base, "price_feed"))
+
+
+def gap_requests(archive: DataFrame, zones: Sequence[str] = HOME_ZONES, days: int = 7) -> DataFrame:
+    """Requests that fetch the hours missing in each zone's archive.
+
+    The range runs from the first to the last hour that any zone covers.  A gap
+    is cut into requests of ``days`` days, counted back from its end.
+    """
+    hour, longest = 3600, days * 86_400
+    covered = (archive.where(F.col("price_area").isin(list(zones)))
+               .select("price_area", F.unix_timestamp(F.date_trunc("hour", "hour_utc")).alias("at"))
+               .distinct())
+    # The hours just outside the range bound the gaps at its ends.
+    bounds = (covered.agg((F.min("at") - hour).alias("low"), (F.max("at") + hour).alias("high"))
+              .where("low is not null")
+              .select(F.explode(F.array(*map(F.lit, zones))).alias("price_area"), "low", "high")
+              .select("price_area", F.explode(F.array("low", "high")).alias("at")))
+    following = F.lead("at").over(Window.partitionBy("price_area").orderBy("at"))
+    gaps = (covered.unionByName(bounds).withColumn("end", following)
+            .withColumn("start", F.col("at") + hour).where("end > start"))
+    request = gaps.withColumn("_back", F.explode(F.sequence(
+        F.lit(0), F.ceil((F.col("end") - F.col("start")) / longest).cast("int") - 1)))
+    last = F.col("end") - F.col("_back") * longest
+    first = F.greatest(F.col("start"), last - longest)
+    return request.select(
+        "price_area", F.timestamp_seconds(first).alias("request_start"),
+        F.timestamp_seconds(last).alias("request_end"), ((last - first) / hour).cast("long").alias("n_hours"),
+        F.timestamp_seconds("start").alias("gap_start"), F.timestamp_seconds("end").alias("gap_end"))
+
+
+def price_gap_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The requests that would fill the gaps of the home zones' price archive."""
+    return gap_requests(price_backfill_archive(spark, base))

@@ -118,6 +118,7 @@ TABLES = {
     "power_forecasts": POWER_FORECASTS,
     "forecast_files": FORECAST_FILES,
     "grid_values": GRID_VALUES,
+    "run_grids": GRID_VALUES,
     "raw_messages": RAW_MESSAGES,
     "consumer_commits": CONSUMER_COMMITS,
     "price_training": PRICE_TRAINING,

@@ -63,6 +63,10 @@ JOBS = {
     "partition_lag": backlog.partition_lag,
     "backlog_summary": backlog.backlog_summary,
     "decimal_comma_features": model.decimal_comma_features,
+    "price_version_history": prices.price_version_history,
+    "price_gap_requests": prices.price_gap_requests,
+    "production_price_hours": power.production_price_hours,
+    "municipality_daily_weather": daily.municipality_daily_weather,
 }
 
 
