@@ -116,7 +116,8 @@ def catch_up_runs(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) ->
     return catch_up(spark, read_table(spark, base, "forecast_files"), as_of)
 
 
-def _publishable(n_files: Column, run: Column, current: Column) -> Column:
+def is_publishable(n_files: Column, run: Column, current: Column) -> Column:
+    """True for the current run with all its files and for older runs with any."""
     return ((run < current) & (n_files >= 1)) | ((run == current) & (n_files == FILES_PER_RUN))
 
 
@@ -135,7 +136,7 @@ def audit(spark: SparkSession, files: DataFrame, as_of: str = DEFAULT_AS_OF) ->
             .select("model_run", n.alias("n_files"),
                     F.when(n == FILES_PER_RUN, "complete").when(n >= 1, "incomplete")
                     .otherwise("missing").alias("status"),
-                    _publishable(n, F.col("model_run"), current).alias("publishable"),
+                    is_publishable(n, F.col("model_run"), current).alias("publishable"),
                     (F.col("model_run") < earliest).alias("expired")))
 
 
@@ -180,7 +181,7 @@ def manifest(spark: SparkSession, files: DataFrame, as_of: str = DEFAULT_AS_OF)
                         F.col("_f.valid_ts").alias("valid_time")))
     counts = (rows.select(F.col("run_ts").alias("model_run"), "file_id").distinct()
               .groupBy("model_run").agg(F.count(F.lit(1)).alias("n_files")))
-    ok = counts.where(_publishable(F.col("n_files"), F.col("model_run"), current)).select("model_run")
+    ok = counts.where(is_publishable(F.col("n_files"), F.col("model_run"), current)).select("model_run")
     return (per_file.join(ok, "model_run", "left_semi")
             .select("file_id", "url", "model_run", "valid_time",
                     hours_between("valid_time", "model_run").alias("lead_hours")))

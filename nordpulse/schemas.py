@@ -85,6 +85,14 @@ GRID_VALUES = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+CATALOGUE_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("requested_run", T.StringType()),
+    T.StructField("replied_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 RAW_MESSAGES = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition_id", T.IntegerType()),
@@ -119,6 +127,7 @@ TABLES = {
     "forecast_files": FORECAST_FILES,
     "grid_values": GRID_VALUES,
     "run_grids": GRID_VALUES,
+    "catalogue_responses": CATALOGUE_RESPONSES,
     "raw_messages": RAW_MESSAGES,
     "consumer_commits": CONSUMER_COMMITS,
     "price_training": PRICE_TRAINING,
