@@ -180,7 +180,8 @@ def landing_stats(messages: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     per-block summary, so no task ever holds a whole partition.
     """
     keys = ["topic", "partition_id"]
-    rows = messages.select(*keys, "msg_offset", "msg_time", "msg_key", "msg_value",
+    rows = messages.select(*keys, "msg_offset", "msg_time", F.col("msg_key").isNull().alias("no_key"),
+                           F.col("msg_value").isNull().alias("no_value"),
                            F.floor(F.col("msg_offset") / block_size).alias("block"))
     w = Window.partitionBy(*keys, "block").orderBy("msg_offset")
     inner = rows.withColumn("prev_time", F.lag("msg_time").over(w)) \
@@ -194,8 +195,8 @@ def landing_stats(messages: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     joined = inner.join(tails.select(*keys, "block", "prev_block_tail"), [*keys, "block"])
     return (joined.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_messages"),
-                 F.count_if(F.col("msg_key").isNull()).alias("n_null_key"),
-                 F.count_if(F.col("msg_value").isNull()).alias("n_null_value"),
+                 F.count_if("no_key").alias("n_null_key"),
+                 F.count_if("no_value").alias("n_null_value"),
                  F.min("msg_offset").alias("min_offset"),
                  F.max("msg_offset").alias("max_offset"),
                  F.count_if(F.col("msg_time") < prev).alias("n_out_of_order")))
