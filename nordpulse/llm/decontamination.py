@@ -3,8 +3,8 @@
 Words become templates: numbers, measuring units after a number and names
 within a sentence are replaced by typed placeholders.  Windows of eight
 template words are hash-joined with those of the benchmark.  Where they meet,
-the values behind the placeholders are compared: a re-parameterised copy
-replaces each value by the same other value everywhere.
+the values behind the placeholders are compared window by window: numbers and
+units may change freely, names only to one other name each.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ STEP = 3
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hours", "hour", "minutes",
          "minute", "seconds", "days", "day", "weeks", "years", "meters", "metres", "miles", "feet", "inches",
          "pounds", "grams", "liters", "litres", "dollars", "euros", "cents", "percent", "degrees")
-PLACEHOLDER = "<(number|unit|name)>"
+PLACEHOLDER, NAMED = "<(number|unit|name)>", "<name>"
 # A capitalised word that doesn't open a sentence.  The look-behind stands
 # after the capital, so that it is tried for capitals only.
 NAME = r"\p{Lu}(?<=[^.!?:\s]\s{1,3}\p{Lu})\p{Ll}*(?!\p{L})"
@@ -94,19 +94,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.lower(F.get("words", F.col("item_at") + k)).alias("was"),
         F.lower(F.get("doc_words", F.col("at") + k)).alias("now"))),
         lambda slot: slot["kind"].rlike(PLACEHOLDER))
-    # Within one copy, values and their replacements must pair off one to one.
-    copies = (placed.select("doc_id", "item_id", "needed", "item_at", slots.alias("slots"),
-                            (F.col("at") - F.col("item_at")).alias("shift"))
-              .groupBy("doc_id", "item_id", "needed", "shift").agg(
-                  F.collect_set("item_at").alias("found"),
-                  F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")))
-    values = {part: F.size(F.array_distinct(F.transform("slots", pick))) for part, pick in {
-        "was": lambda s: s["was"], "now": lambda s: s["now"],
-        "pairs": lambda s: F.struct(s["was"], s["now"])}.items()}
-    return (copies.where((values["was"] == values["pairs"]) & (values["now"] == values["pairs"]))
-            .groupBy("doc_id", "item_id", "needed").agg(
-                F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("windows"),
-                F.max(F.exists("slots", lambda s: s["was"] != s["now"])).alias("changed"))
+    # Within a window, names and their replacements must pair off one to one.
+    names = F.filter("slots", lambda s: s["kind"].contains(NAMED))
+    was, now, pairs = (F.size(F.array_distinct(F.transform(names, pick))) for pick in (
+        lambda s: s["was"], lambda s: s["now"], lambda s: F.struct(s["was"], s["now"])))
+    changed = F.exists("slots", lambda s: s["was"] != s["now"])
+    copy = ["doc_id", "item_id", "needed"]
+    return (placed.select(*copy, "item_at", slots.alias("slots"))
+            .withColumn("changed", changed).where(~F.col("changed") | ((was == pairs) & (now == pairs)))
+            .groupBy(*copy, "item_at").agg(F.min("changed").alias("changed"))
+            .groupBy(*copy).agg(F.count("*").cast("int").alias("windows"), F.max("changed").alias("changed"))
             .where("windows >= needed").select("doc_id", "item_id", "windows", "changed"))
 
 

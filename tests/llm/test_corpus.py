@@ -27,8 +27,17 @@ def test_benchmark_items_are_found_with_other_values(spark):
     got = {(r.doc_id, r.item_id): r.changed for r in decontamination.benchmark_matches(
         spark.createDataFrame(docs, TEXTS),
         spark.createDataFrame([(9, item), (9, item), (8, None), (7, "too short to tell")], "item_id long, text string")).collect()}
-    assert got[1, 9] is False and got[2, 9] is True
-    assert not {d for d, _ in got} & {3, 4, 5, 6}
+    assert got[1, 9] is False and got[2, 9] is True and got[3, 9] is True
+    assert not {d for d, _ in got} & {4, 5, 6}
+
+
+def test_changed_numbers_may_become_equal_or_different(spark):
+    item = "If you buy {} pens and {} books in the shop then how many things do you have"
+    docs = [(1, item.format(4, 4)), (2, item.format(3, 5)), (3, item.format(3, 4))]
+    items = [(1, item.format(3, 5)), (2, item.format(5, 5))]
+    got = {(r.doc_id, r.item_id): r.changed for r in decontamination.benchmark_matches(
+        spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(d, i): (d, i) != (2, 1) for d in (1, 2, 3) for i in (1, 2)}
 
 
 def test_no_benchmark_gives_no_matches(spark):
