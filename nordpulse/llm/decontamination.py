@@ -4,7 +4,8 @@ Words become templates: numbers, measuring units after a number and names
 within a sentence are replaced by typed placeholders.  Windows of eight
 template words are hash-joined with those of the benchmark.  Where they meet,
 the values behind the placeholders are compared window by window: numbers and
-units may change freely, names only to one other name each.
+units may change freely, names only to one other name each.  Short items and
+those that are mostly values are also searched word for word.
 """
 
 from __future__ import annotations
@@ -21,9 +22,6 @@ MIN_PLAIN = 4
 # Windows of an item that a document must share: a run of 13 words has 6.  An
 # item with fewer windows may miss one, which its surroundings can change.
 MIN_WINDOWS = 6
-# Documents are searched by every STEP-th window, which a shared run of
-# WINDOW + STEP - 1 words cannot avoid.
-STEP = 3
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hours", "hour", "minutes",
          "minute", "seconds", "days", "day", "weeks", "years", "meters", "metres", "miles", "feet", "inches",
          "pounds", "grams", "liters", "litres", "dollars", "euros", "cents", "percent", "degrees")
@@ -54,12 +52,54 @@ def _templates(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, _words(text).alias("words"), _template(text).alias("template"))
 
 
-def _windows(templates: DataFrame, *keys: str, step: int = 1) -> DataFrame:
-    """A row for every ``step``-th window: its keys, place ``at`` and ``hash``."""
-    last = F.size("template") - WINDOW
-    windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("template", i + 1, WINDOW)).alias("hash"))))
-    return templates.select(*keys, F.inline(windows))
+def _windows(templates: DataFrame, forms: list[tuple[int, bool]], *keys: str) -> DataFrame:
+    """A row for every window: its keys, place ``at`` and ``hash``.
+
+    ``forms`` are the widths of the windows, each with whether the words
+    themselves are hashed and not their template.
+    """
+    def windows(width: int, literal: bool) -> Column:
+        last = F.size("template") - width
+        words = F.col("lowered" if literal else "template")
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+            i.alias("at"), F.xxhash64(F.slice(words, i + 1, width)).alias("hash"))))
+
+    if any(literal for _, literal in forms):
+        templates = templates.withColumn("lowered", F.transform("words", F.lower))
+    found = [windows(*form) for form in forms]
+    if len(found) > 1:
+        found = [F.flatten(F.array_compact(F.array(*found)))]
+    return templates.select(*keys, F.inline(found[0]))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """The windows by which each item is searched, and how many a copy must share.
+
+    Windows with enough plain words are searched by their template.  Items with
+    few of those are searched by the words of all their windows too; an item
+    shorter than a window is one window.  A copy has ``own`` windows with the
+    item's own values or ``needed`` windows by template.
+    """
+    width = F.least(F.size("template"), F.lit(WINDOW))
+    part = F.slice("template", F.col("at") + 1, WINDOW)
+    plain = F.size(F.filter(part, lambda w: ~w.rlike(PLACEHOLDER))) >= MIN_PLAIN
+    windows = (items.where(F.exists("words", lambda w: w != "")).withColumn("width", width)
+               .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("template") - F.col("width"))))
+               .select("item_id", F.col("at").alias("item_at"), "width", plain.alias("plain"),
+                       F.xxhash64(part).alias("by_template"),
+                       F.xxhash64(F.transform(F.slice("words", F.col("at") + 1, WINDOW), F.lower)).alias("by_words")))
+    usable = F.count_if("plain")
+    counts = windows.groupBy("item_id").agg(
+        (usable <= MIN_WINDOWS).alias("few"),
+        F.greatest(F.lit(1), F.least(F.lit(MIN_WINDOWS), F.count("*") - 1)).alias("own"),
+        F.greatest(F.lit(1), F.least(F.lit(MIN_WINDOWS), usable - 1),
+                   F.least(F.lit(2), F.count("*") - 1)).alias("needed"))
+    searched = F.filter(F.array(
+        F.struct(F.lit(False).alias("literal"), F.col("by_template").alias("hash"), F.col("plain").alias("used")),
+        F.struct(F.lit(True).alias("literal"), F.col("by_words").alias("hash"), F.col("few").alias("used"))),
+        lambda s: s["used"])
+    return (windows.join(counts, "item_id")
+            .select("item_id", "item_at", "width", "own", "needed", F.inline(searched)).drop("used"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -68,24 +108,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` (unique long) and ``text``; ``benchmark`` needs
     ``item_id`` and ``text``.  Returns ``doc_id``, ``item_id``, ``windows``
     (shared windows of the item) and ``changed`` (whether placeholders hold
-    other values than in the item).  Null texts and items with fewer than
-    ``STEP`` windows match nothing; repeated items count once; empty tables
-    give an empty result.
+    other values than in the item).  Null texts match nothing; repeated items
+    count once; empty tables give an empty result.  An item of one or two words
+    is found wherever these words stand.
     """
     items = stored(_templates(benchmark.select("item_id", "text").dropDuplicates(["item_id"]), "item_id"), "items")
-    plain = F.size(F.filter(F.slice("template", F.col("at") + 1, WINDOW), lambda w: ~w.rlike(PLACEHOLDER)))
-    wanted = (_windows(items, "item_id", "template").where(plain >= MIN_PLAIN)
-              .select("item_id", F.col("at").alias("item_at"), "hash"))
-    needed = (wanted.groupBy("item_id").agg(F.count("*").alias("all")).where(F.col("all") >= STEP)
-              .select("item_id", F.least(F.lit(MIN_WINDOWS), F.col("all") - 1).alias("needed")))
-    wanted = broadcast_if_small(stored(wanted.join(needed, "item_id"), "item_windows"))
-
-    # Every STEP-th window finds the documents; those are then read again in full.
+    wanted = stored(_item_windows(items), "item_windows")
+    forms = sorted(map(tuple, wanted.select("width", "literal").distinct().collect())) or [(WINDOW, False)]
+    wanted = broadcast_if_small(wanted.drop("width"))
+
+    # The documents that share any window are read again in full.
     texts = docs.select("doc_id", "text")
-    hit = stored(_windows(_templates(texts, "doc_id"), "doc_id", step=STEP)
+    hit = stored(_windows(_templates(texts, "doc_id"), forms, "doc_id")
                  .join(wanted, "hash", "left_semi").select("doc_id").distinct(), "hit_documents")
     found = stored(_templates(texts.join(broadcast_if_small(hit), "doc_id"), "doc_id"), "hit_templates")
-    placed = (_windows(found, "doc_id").join(wanted, "hash")
+    placed = (_windows(found, forms, "doc_id").join(wanted, "hash")
               .join(found.select("doc_id", F.col("words").alias("doc_words")), "doc_id")
               .join(broadcast_if_small(items), "item_id"))
 
@@ -98,13 +135,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     names = F.filter("slots", lambda s: s["kind"].contains(NAMED))
     was, now, pairs = (F.size(F.array_distinct(F.transform(names, pick))) for pick in (
         lambda s: s["was"], lambda s: s["now"], lambda s: F.struct(s["was"], s["now"])))
-    changed = F.exists("slots", lambda s: s["was"] != s["now"])
-    copy = ["doc_id", "item_id", "needed"]
-    return (placed.select(*copy, "item_at", slots.alias("slots"))
+    changed = ~F.col("literal") & F.exists("slots", lambda s: s["was"] != s["now"])
+    copy = ["doc_id", "item_id", "own", "needed"]
+    return (placed.select(*copy, "item_at", "literal", slots.alias("slots"))
             .withColumn("changed", changed).where(~F.col("changed") | ((was == pairs) & (now == pairs)))
-            .groupBy(*copy, "item_at").agg(F.min("changed").alias("changed"))
-            .groupBy(*copy).agg(F.count("*").cast("int").alias("windows"), F.max("changed").alias("changed"))
-            .where("windows >= needed").select("doc_id", "item_id", "windows", "changed"))
+            .groupBy(*copy, "item_at").agg(F.min("changed").alias("changed"), F.min("literal").alias("literal"))
+            .groupBy(*copy).agg(F.count("*").cast("int").alias("windows"), F.max("changed").alias("changed"),
+                                F.count_if(~F.col("changed")).alias("same"),
+                                F.count_if(~F.col("literal")).alias("by_template"))
+            .where("same >= own or by_template >= needed").select("doc_id", "item_id", "windows", "changed"))
 
 
 def documents_with_benchmark_items(spark: SparkSession, base: str) -> DataFrame:

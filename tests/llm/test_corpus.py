@@ -40,6 +40,19 @@ def test_changed_numbers_may_become_equal_or_different(spark):
     assert got == {(d, i): (d, i) != (2, 1) for d in (1, 2, 3) for i in (1, 2)}
 
 
+def test_short_benchmark_items_are_found_anywhere(spark):
+    items = ["What is the capital of France?", "Add 17 and 25", "one fish two fish red fish blue fish old fish",
+             "Anna 12 Boris 15 Carla 18 Dora 21 Emil 24 Fritz 27"]
+    # The third item may lose its last word and still counts.
+    copies = [items[0], items[1], items[2].removesuffix(" fish"), items[3]]
+    docs = [(10 * i + n, "so " * n + copy + " and so on") for i, copy in enumerate(copies) for n in range(4)]
+    docs += [(90, "Add 18 and 25"), (91, "Gerd 1 Hans 2 Ida 3 Jan 4 Karl 5 Lena 6"), (92, "What is the capital of Spain?")]
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(
+        spark.createDataFrame(docs, TEXTS),
+        spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()}
+    assert got == {(10 * i + n, i) for i in range(4) for n in range(4)} | {(92, 0)}
+
+
 def test_no_benchmark_gives_no_matches(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k l m n")], TEXTS)
     empty = spark.createDataFrame([], "item_id long, text string")
