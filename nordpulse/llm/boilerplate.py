@@ -1,16 +1,18 @@
-"""Drop lines that a large part of a site's pages share."""
+"""Drop lines that many of a site's pages share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nordpulse.llm.work import table
+from nordpulse.llm.work import SPACE, table
 from nordpulse.operators.joins import broadcast_if_small
 
-# A line is boilerplate when more than this share of the site's pages have it,
-# and at least this many pages.
+# A line is boilerplate when more than this share of the site's different pages
+# have it, and at least this many pages.
 MAX_SHARE, MIN_PAGES = 0.1, 5
+# The same for lines of at least LONG_WORDS words, which hardly repeat by chance.
+LONG_WORDS, LONG_SHARE, LONG_PAGES = 3, 0.001, 3
 
 
 def _line_key(line: Column) -> Column:
@@ -19,23 +21,28 @@ def _line_key(line: Column) -> Column:
 
 
 def without_boilerplate(pages: DataFrame, page: str, site: str, text: str = "text",
-                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES,
+                        long_share: float = LONG_SHARE, long_pages: int = LONG_PAGES) -> DataFrame:
     """The text of every page without the boilerplate lines of its site.
 
     Returns ``page``, ``site``, ``n_lines``, ``n_dropped`` and ``text``.  Pages
-    without a site form one site.  Blank lines stay; a null text stays null and
-    counts as a page.  A site has at most (lines per page / ``max_share``)
+    without a site form one site.  Pages with the same text count as one, so that
+    copies of a page keep their lines.  Blank lines stay; a null text stays null
+    and counts as a page.  A site has at most (lines per page / ``long_share``)
     boilerplate lines, so their list stays short for any number of pages.
     """
     rows = pages.select(F.col(page).alias("_page"), F.col(site).alias("_site"), F.col(text).alias("_text"))
     split = F.split("_text", "\n")
-    totals = rows.groupBy("_site").agg(F.count("*").alias("_pages"))
-    keys = F.array_distinct(F.transform(F.filter(split, lambda x: F.trim(x) != ""), _line_key))
-    counts = (rows.select("_site", F.explode(keys).alias("_line"))
-              .groupBy("_site", "_line").count().where(F.col("count") >= min_pages)
-              .withColumnRenamed("_site", "_counted"))
+    copy = F.xxhash64("_text").alias("_copy")
+    totals = rows.select("_site", copy).groupBy("_site").agg(F.count_distinct("_copy").alias("_pages"))
+    is_long = F.size(F.split(F.trim("_line"), SPACE)) >= LONG_WORDS
+    counts = (rows.select("_site", copy, F.explode(split).alias("_line")).where(F.trim("_line") != "")
+              .select(F.col("_site").alias("_counted"), "_copy", _line_key(F.col("_line")).alias("_line"),
+                      is_long.alias("_long"))
+              .groupBy("_counted", "_line", "_long").agg(F.count_distinct("_copy").alias("_count"))
+              .where(F.col("_count") >= F.when(F.col("_long"), long_pages).otherwise(min_pages)))
     common = (counts.join(broadcast_if_small(totals), F.col("_counted").eqNullSafe(F.col("_site")))
-              .where(F.col("count") > F.col("_pages") * max_share)
+              .where(F.col("_count") > F.col("_pages") * F.when(F.col("_long"), long_share).otherwise(max_share))
               .groupBy(F.col("_counted").alias("_of")).agg(F.collect_set("_line").alias("_common")))
     kept = F.filter("_lines", lambda x: ~F.array_contains("_dropped", _line_key(x)))
     return (rows.join(broadcast_if_small(common), F.col("_site").eqNullSafe(F.col("_of")), "left")

@@ -130,6 +130,15 @@ def test_boilerplate_lines_go_per_site(spark):
     assert got[99].text == "menu\nx" and got[98].text is None and len(got) == len(rows)
 
 
+def test_long_lines_go_from_few_pages_but_copies_of_a_page_stay(spark):
+    rows = [(i, "a", f"own {i}" + "\nAll rights are reserved." * (i % 100 == 0) + "\nYes." * (i % 50 == 0))
+            for i in range(400)]
+    rows += [(1000 + i, "a", "This page has many copies.\nNone of them is emptied.") for i in range(50)]
+    got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(
+        rows, "doc_id long, source string, text string"), "doc_id", "source").collect()}
+    assert got == {i: text.replace("\nAll rights are reserved.", "") for i, _, text in rows}
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", "Don't STOP now...  ok?\n\tTabs, été 12.5!!", "<|endoftext|> <|ENDOFTEXT|> İstanbul ΣΑΣ", "a " * 40_000,
