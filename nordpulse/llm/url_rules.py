@@ -1,8 +1,8 @@
 """Judge URLs by explicit host and path rules, else by mined token combinations.
 
-FP-growth finds combinations of URL tokens that mostly belong to pages labelled
-bad.  The rules that keep enough support and confidence are matched through an
-inverted index from token to rule.
+FP-growth finds combinations of URL tokens that several pages labelled bad have
+in common.  Those that few other labelled pages have become rules.  Pages meet
+a rule through its rarest token.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from nordpulse.llm.work import stored, table
 from nordpulse.operators.joins import broadcast_if_small
 
-# A mined rule covers this share of the labelled pages and this many at least,
-# and so large a part of the pages it covers is bad.
-MIN_SUPPORT, MIN_PAGES, MIN_CONFIDENCE = 0.002, 20, 0.7
-BAD = "#bad"
+# A mined rule covers this many bad pages, whatever the number of labels, and so
+# large a part of the labelled pages it covers is bad.
+MIN_PAGES, MIN_CONFIDENCE = 20, 0.7
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Host and path of a rule, and its verdict.
@@ -42,28 +41,47 @@ def url_tokens(host: str, path: str) -> Column:
     return F.array_distinct(F.filter(parts, lambda t: t != ""))
 
 
+def _covered(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rules`` whose tokens a page all has, one row per page and rule."""
+    return (pages.select("page_id", F.col("tokens").alias("has"), F.explode("tokens").alias("rarest"))
+            .join(broadcast_if_small(rules), "rarest")
+            .where(F.size(F.array_except("tokens", "has")) == 0).drop("has"))
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Token combinations that mark bad pages: ``rule_id``, ``tokens``, ``confidence``, ``support``.
+    """Token combinations that mark bad pages: ``rule_id``, ``tokens``, ``rarest``, ``confidence``, ``support``.
 
-    ``labelled`` has ``tokens`` and the boolean ``bad``.
+    ``labelled`` has ``page_id``, ``tokens`` and the boolean ``bad``.
+    ``support`` is the number of bad pages.  Of tokens that stand in exactly the
+    same labelled pages one is used, as their combinations would say the same.
     """
-    rows = stored(labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD)))
-                                  .otherwise(F.col("tokens")).alias("items")), "labelled_urls")
-    support = max(MIN_SUPPORT, min(1.0, MIN_PAGES / max(1, rows.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(rows)
-    return (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
-            .select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"),
-                    F.col("antecedent").alias("tokens"), "confidence", "support"))
+    rows = stored(labelled.select("page_id", "tokens", "bad"), "labelled_urls")
+    each = rows.select("page_id", "bad", F.explode("tokens").alias("token"))
+    tokens = stored(each.groupBy("token").agg(
+        F.count("*").alias("pages"), F.count_if("bad").alias("bad_pages"),
+        F.bit_xor(F.xxhash64("page_id")).alias("which")).where(F.col("bad_pages") >= MIN_PAGES)
+        .groupBy("pages", "which").agg(F.min("token").alias("token")).select("token", "pages"), "url_tokens")
+    used = stored(each.join(broadcast_if_small(tokens), "token").groupBy("page_id", "bad")
+                  .agg(F.collect_set("token").alias("tokens")), "used_url_tokens")
+    bad = used.where("bad")
+    # Half a page less, so that rounding doesn't ask for one more.
+    support = min(1.0, (MIN_PAGES - 0.5) / max(1, bad.count()))
+    model = FPGrowth(itemsCol="tokens", minSupport=support).fit(bad)
+    common = stored(model.freqItemsets.select(F.xxhash64(F.array_sort("items")).alias("rule_id"),
+                                              F.col("items").alias("tokens"), F.col("freq").alias("support")),
+                    "common_url_tokens")
+    rarest = (common.select("rule_id", F.explode("tokens").alias("token")).join(broadcast_if_small(tokens), "token")
+              .groupBy("rule_id").agg(F.min_by("token", "pages").alias("rarest")))
+    common = stored(common.join(rarest, "rule_id"), "url_combinations")
+    others = _covered(used.where("not bad"), common).groupBy("rule_id").agg(F.count("*").alias("others"))
+    confidence = F.col("support") / (F.col("support") + F.coalesce("others", F.lit(0)))
+    return stored(common.join(others, "rule_id", "left").withColumn("confidence", confidence)
+                  .where(F.col("confidence") >= MIN_CONFIDENCE).drop("others"), "url_rules")
 
 
 def matched_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """``page_id`` and the best ``confidence`` of the mined rules whose tokens a page all has."""
-    index = rules.select("rule_id", "confidence", F.size("tokens").alias("wanted"),
-                         F.explode("tokens").alias("token"))
-    return (pages.select("page_id", F.explode("tokens").alias("token"))
-            .join(broadcast_if_small(index), "token")
-            .groupBy("page_id", "rule_id", "wanted", "confidence").count().where("count = wanted")
-            .groupBy("page_id").agg(F.max("confidence").alias("confidence")))
+    return _covered(pages, rules).groupBy("page_id").agg(F.max("confidence").alias("confidence"))
 
 
 def judged_urls(pages: DataFrame, labels: DataFrame,

@@ -120,6 +120,15 @@ def test_site_rules_and_mined_rules(spark):
     assert all((got[i].verdict == "block") == (i % 4 == 0) for i in range(100, 300))
 
 
+def test_few_bad_pages_make_a_rule_among_many_labels(spark):
+    long_path = "/".join(f"part{i}" for i in range(40))
+    pages = spark.range(20_000).selectExpr("id as page_id", f"""case when id < 25 then 'http://bets.org/{long_path}'
+        else concat('http://news', id % 7, '.org/a/', id) end as url""")
+    labels = spark.range(20_000).selectExpr("id as doc_id", "int(id >= 25 and id % 10 > 0) as quality")
+    blocked = url_rules.judged_urls(pages, labels).where("verdict = 'block'").select("page_id").collect()
+    assert sorted(r.page_id for r in blocked) == list(range(25))
+
+
 def test_boilerplate_lines_go_per_site(spark):
     rows = [(i, "a" if i < 20 else None, f"menu\nown {i}\n\n menu " if i % 2 else f"own {i}\nrare") for i in range(30)]
     rows.append((99, "b", "menu\nx"))
