@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from nordpulse.llm.work import stored, table
 
-# Labelled rows used as examples, picked by a hash of their id; terms of the
-# vector space.  These bounds keep the index small enough to ship to every task.
+# Labelled rows used as examples, picked by a hash of their id; terms that mark
+# clean texts.  These bounds keep the index small enough to ship to every task.
 MAX_EXAMPLES, MAX_TERMS = 20_000, 2_000
 # Lengths of the word beginnings that count as terms.
 BEGINNINGS = range(3, 8)
-# A term needs this many examples, this chi-squared statistic, and this much of
-# it per example: with many examples even meaningless differences are certain.
+# A term needs this many examples and this chi-squared statistic.  All that mark
+# toxic texts are used, as an insult may be rare; others also need this much of
+# the statistic per example, since with many examples any difference is certain.
 MIN_SUPPORT, MIN_CHI2, MIN_EFFECT = 5, 40.0, 0.01
 NEIGHBOURS, BLOCK = 15, 64
 # Added to distances, so that an exact match doesn't outvote all others, and
@@ -182,11 +183,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     present = F.col("toxic") + F.col("clean")
     excess = F.col("toxic") * F.lit(float(count)) - present * F.lit(float(toxic))
     spread = present * (F.lit(float(count)) - present) * F.lit(max(1.0, float(toxic) * (count - toxic)))
-    ranked = (examples.mapInPandas(_term_labels, "term string, toxic long, clean long")
+    marked = stored(examples.mapInPandas(_term_labels, "term string, toxic long, clean long")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where((present >= MIN_SUPPORT) & (present < count))
-              .withColumn("chi2", excess * excess * count / spread)
-              .where(F.col("chi2") >= max(MIN_CHI2, MIN_EFFECT * count)).orderBy(F.desc("chi2"), "term").limit(MAX_TERMS))
+              .select("term", (excess > 0).alias("marks_toxic"), (excess * excess * count / spread).alias("chi2"))
+              .where(F.col("chi2") >= MIN_CHI2), "marked_terms")
+    others = (marked.where(~F.col("marks_toxic") & (F.col("chi2") >= MIN_EFFECT * count))
+              .orderBy(F.desc("chi2"), "term").limit(MAX_TERMS))
+    ranked = marked.where("marks_toxic").union(others).orderBy(F.desc("chi2"), "term")
     vocabulary = {row["term"]: at for at, row in enumerate(ranked.collect())}
     found = dict(texts.mapInPandas(_frequencies(vocabulary), "term int, docs long")
                  .groupBy("term").agg(F.sum("docs")).collect())

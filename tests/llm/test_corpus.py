@@ -87,6 +87,15 @@ def test_toxicity_is_learnt_from_labels(spark):
     assert {r.score for r in toxicity.toxicity_scores(docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_rare_insults_count_among_many_examples(spark):
+    # Made-up insults: one in most toxic texts, one in six of them.
+    rows = [(i, "some plain words " + ("" if i % 10 else "rareinsult" if i < 60 else "nastyword")) for i in range(6000)]
+    docs = spark.createDataFrame(rows + [(9000, "some other rareinsult"), (9001, "some other words")], TEXTS)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(6000)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, toxicity.fit(docs, labels)).collect()}
+    assert scores[9000] >= 0.5 > scores[9001]
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark):
     rng = random.Random(8)
     rows = [(i, "x" * rng.randrange(400) if i % 7 else None) for i in range(1500)]
