@@ -107,7 +107,7 @@ class ExampleIndex:
             blocks, tops = self.tops[term]
             bounds[blocks] += weight * tops
         # The most promising blocks set a mark; then only blocks that can reach it are read.
-        first = bounds >= np.sort(bounds)[-8:].min(initial=0.0)
+        first = bounds >= np.sort(bounds)[-8:].min(initial=np.inf)
         first &= bounds > 0
         places, cosines = self._best(present, first, k)
         if len(places) == k:

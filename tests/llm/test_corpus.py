@@ -74,6 +74,16 @@ def test_nearest_examples_equal_brute_force():
         assert len(places) == min(toxicity.NEIGHBOURS, sum(c > 0 for c in exact))
 
 
+def test_blocks_that_cannot_hold_neighbours_are_skipped(monkeypatch):
+    index = toxicity.ExampleIndex({str(i): i for i in range(30)}, np.ones(30), 0.2)
+    index.fill([(i, 0, {0: 1, 1 + i // 600: 1}) for i in range(3000)])
+    read, best = [], index._best
+    monkeypatch.setattr(index, "_best", lambda present, blocks, k: (
+        read.append(blocks.mean()) or best(present, blocks, k)))
+    index.nearest(*index.vector({0: 1, 2: 1}))
+    assert max(read) < 0.5
+
+
 def test_toxicity_is_learnt_from_labels(spark):
     rng = random.Random(4)
     words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
