@@ -124,29 +124,33 @@ def _parsed(value: Column) -> dict[str, Column]:
             "payload_digest": F.coalesce(found, said), "intact": found == said}
 
 
-def _candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every place where a record may begin: ``file``, ``offset``, ``next``, ``size``, ``value``, and its fields.
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The files cut at the first line of records: ``file``, ``part``, ``place``, ``size``, ``length``, and the record.
 
-    Spark cuts files into parts and each part at the first line of records.
-    The lengths of what lies between add up to offsets.
+    ``length`` is what the record declares, counted from its first line to the
+    next record.  ``record`` holds its fields as far as this piece has them.
     """
-    pieces = stored(
-        spark.read.option("lineSep", MAGIC).text(folder)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
-                F.monotonically_increasing_id().alias("place"), "value")
-        .withColumn("headers", F.octet_length(F.substring_index("value", END_OF_HEADERS, 1)))
-        .withColumn("block", F.regexp_extract(F.substring_index("value", END_OF_HEADERS, 1),
-                                              r"\r\nContent-Length: (\d+)", 1).try_cast("long"))
-        .select("file", "part", "place", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
-                (F.col("headers") + F.col("block") + len(MAGIC) + 2 * len(END_OF_HEADERS)).alias("length"),
-                "value", F.struct(*[c.alias(n) for n, c in _parsed(F.col("value")).items()]).alias("record")), "pieces")
+    headers = F.substring_index("value", END_OF_HEADERS, 1)
+    block = F.regexp_extract(headers, r"\r\nContent-Length: (\d+)", 1).try_cast("long")
+    pieces = (spark.read.option("lineSep", MAGIC).text(folder)
+              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+                      F.monotonically_increasing_id().alias("place"), "value")
+              .select("file", "part", "place", (F.octet_length("value") + len(MAGIC)).cast("long").alias("size"),
+                      (F.octet_length(headers) + block + len(MAGIC) + 2 * len(END_OF_HEADERS)).alias("length"),
+                      "value", F.struct(*[c.alias(n) for n, c in _parsed(F.col("value")).items()]).alias("record")))
+    return stored(pieces, "pieces", compression="zstd")
+
+
+def _offsets(pieces: DataFrame) -> DataFrame:
+    """Where each piece's first line stands in its file: ``offset``, with what identifies and measures the piece."""
+    sizes = pieces.select("file", "part", "place", "size", "length")
     before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = pieces.groupBy("file", "part").agg(F.sum("size").alias("bytes")).select(
+    parts = sizes.groupBy("file", "part").agg(F.sum("size").alias("bytes")).select(
         "file", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
     within = Window.partitionBy("file", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     # What comes before a file's first record has no first line of its own.
     offset = F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)) - len(MAGIC)
-    return pieces.join(broadcast_if_small(parts), ["file", "part"]).withColumn("offset", offset)
+    return stored(sizes.join(broadcast_if_small(parts), ["file", "part"]).withColumn("offset", offset), "offsets")
 
 
 def _successors(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -219,28 +223,29 @@ def read_archives(spark: SparkSession, folder: str, stretch: int = STRETCH) -> D
     declares, else null), ``file`` and ``offset``.  A file in which the chain of
     records stops before the end is damaged and raises ValueError.
     """
-    candidates = _candidates(spark, folder)
-    found = candidates.select("file", "offset", (F.col("offset") + F.col("length")).alias("end"),
-                              (F.col("offset") + F.col("size")).alias("piece_end"))
-    records = stored(chained_records(found, stretch), "records")
-    ends = found.groupBy("file").agg(F.max("piece_end").alias("bytes")).join(
+    pieces = _pieces(spark, folder)
+    found = _offsets(pieces)
+    records = stored(chained_records(found.withColumn("end", F.col("offset") + F.col("length")), stretch), "records")
+    ends = found.groupBy("file").agg(F.max(F.col("offset") + F.col("size")).alias("bytes")).join(
         records.groupBy("file").agg(F.max("end").alias("end")), "file", "left")
     damaged = ends.where("bytes > 0 and not end <=> bytes").first()
     if damaged:
         raise ValueError(f"{damaged.file}: records end at {damaged.end}, the file at {damaged.bytes}")
 
-    joined = candidates.join(records, ["file", "offset"])
-    whole = joined.where("end = offset + size").select("file", "offset", "record.*")
+    real = found.join(records, ["file", "offset"])
+    whole = pieces.select("file", "part", "place", "record").join(
+        real.where("end = offset + size").select("file", "part", "place", "offset"), ["file", "part", "place"])
     # Records that hold the first line of records themselves lie in several pieces.
-    cut = joined.where("end > offset + size").select(
+    cut = real.where("end > offset + size").select(
         "file", F.col("offset").alias("begin"), "end",
         F.explode(F.expr(f"sequence(offset div {stretch}L, end div {stretch}L)")).alias("stretch"))
-    mended = (candidates.withColumn("stretch", F.expr(f"offset div {stretch}L"))
-              .join(broadcast_if_small(cut), ["file", "stretch"]).where("offset >= begin and offset < end")
-              .groupBy("file", F.col("begin").alias("offset"))
-              .agg(F.array_sort(F.collect_list(F.struct(F.col("offset").alias("at"), "value"))).alias("pieces"))
-              .select("file", "offset", F.array_join("pieces.value", MAGIC).alias("value")))
-    return whole.unionByName(mended.select(
+    parts = stored(found.withColumn("stretch", F.expr(f"offset div {stretch}L"))
+                   .join(broadcast_if_small(cut), ["file", "stretch"]).where("offset >= begin and offset < end")
+                   .select("file", "part", "place", "begin", "offset"), "cut_records")
+    mended = (pieces.select("file", "part", "place", "value").join(broadcast_if_small(parts), ["file", "part", "place"])
+              .groupBy("file", "begin").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("pieces"))
+              .select("file", F.col("begin").alias("offset"), F.array_join("pieces.value", MAGIC).alias("value")))
+    return whole.select("file", "offset", "record.*").unionByName(mended.select(
         "file", "offset", *[column.alias(name) for name, column in _parsed(F.col("value")).items()]))
 
 

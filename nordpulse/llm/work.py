@@ -20,7 +20,7 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
     This cuts the lineage, so a lost executor costs a re-read of files and not
@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     nullable = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
     return spark.read.schema(nullable).parquet(path)
 
