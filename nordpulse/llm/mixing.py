@@ -1,10 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 Each source is a line of words: its documents in shuffled order, cut into
-blocks of equal length.  The mix is a sequence of slots.  Golden-ratio points
-through the cumulative target shares give every slot its source, so each
-stretch of the mix has the wanted proportions.  The n-th slot of a source takes
-its n-th block, and starts over when the line ends.
+blocks of equal length.  The mix is a sequence of slots, each for one block.
+Golden-ratio points through the sources' cumulative numbers of slots give every
+slot its source, so each stretch of the mix has the wanted proportions.  The n-th
+slot of a source takes its n-th block, and starts over when the line ends.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from nordpulse.operators.joins import broadcast_if_small
 # No document is taken more often than this.
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
-# Slots are whole blocks: about MIN_SLOTS of them keep the rounding small, and
-# a block is never longer than MAX_BLOCK words.
-MIN_SLOTS, MAX_BLOCK = 100_000, 2048
+# Slots are whole blocks.  A source's target is at least SOURCE_SLOTS blocks (or
+# single words), so that also a tiny source beside huge ones comes near it.
+SOURCE_SLOTS, MAX_BLOCK = 1000, 2048
 # Golden-ratio points as 31-bit fractions; the step is odd, so none repeats early.
 POINTS, GOLDEN_STEP = 2**31, 1_327_217_885
 # Cells of the unit interval in which slots look up their source.
@@ -30,7 +30,7 @@ CELLS = 1024
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                    max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """Target words per source: ``source``, ``source_no``, ``source_size``, ``target``.
+    """Target words per source: ``source``, ``source_no``, ``source_size``, ``target``, ``block_words``.
 
     ``sizes`` has ``source`` and ``size`` per document.  Sources in code point
     order, null last, take the weights in turn and share the words of all.  A
@@ -52,27 +52,30 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     level = (F.sum("source_size").over(everything) - before) / F.sum("weight").over(after)
     rows = sources.withColumn("level", F.when(level * F.col("weight") <= F.col("limit"), level))
     unit = F.first("level", ignorenulls=True).over(everything)
-    return rows.select("source", "source_no", "source_size",
-                       F.least(F.col("limit").cast("double"), unit * F.col("weight")).alias("target"))
+    target = F.least(F.col("limit").cast("double"), unit * F.col("weight"))
+    block = F.greatest(F.lit(1), F.least(F.lit(MAX_BLOCK), (target / SOURCE_SLOTS).cast("long")))
+    return rows.select("source", "source_no", "source_size", target.alias("target"), block.alias("block_words"))
 
 
-def _slots(spark: SparkSession, targets: DataFrame, total: int, block_words: int) -> DataFrame:
-    """The source and the rank within the source of every slot."""
+def schedule(targets: DataFrame) -> DataFrame:
+    """The source of every slot: ``slot``, ``source_no``.
+
+    ``targets`` is the result of :func:`source_targets`.
+    """
     running = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    high = F.round(F.sum("target").over(running) / total * POINTS).cast("long")
-    shares = (targets.withColumn("high", high)
-              .withColumn("low", F.lag("high", 1, 0).over(Window.orderBy("source_no")))
-              .where("low < high")
-              .withColumn("cell", F.explode(F.expr(
-                  f"sequence(low div {POINTS // CELLS}, (high - 1) div {POINTS // CELLS})"))))
-    count = -(-total // block_words)
-    slots = (spark.range(count).withColumnRenamed("id", "slot")
-             .withColumn("point", F.col("slot") % POINTS * GOLDEN_STEP % POINTS)
-             .withColumn("cell", F.expr(f"point div {POINTS // CELLS}"))
-             .join(broadcast_if_small(shares.select("cell", "low", "high", "source_no")), "cell")
-             .where("point >= low and point < high")
-             .select("slot", "source_no", (F.col("slot") * (2**63 // count)).alias("position")))
-    return running_total(stored(slots, "slots"), "source_no", "position", F.lit(1), "rank", "slot")
+    shares = targets.select("source_no", F.round(F.col("target") / F.col("block_words")).cast("long").alias("slots"))
+    count = shares.agg(F.sum("slots")).first()[0] or 0
+    high = F.round(F.sum("slots").over(running) / max(count, 1) * POINTS).cast("long")
+    cells = (shares.withColumn("high", high)
+             .withColumn("low", F.lag("high", 1, 0).over(Window.orderBy("source_no")))
+             .where("low < high")
+             .withColumn("cell", F.explode(F.expr(
+                 f"sequence(low div {POINTS // CELLS}, (high - 1) div {POINTS // CELLS})"))))
+    return (targets.sparkSession.range(count).withColumnRenamed("id", "slot")
+            .withColumn("point", F.col("slot") % POINTS * GOLDEN_STEP % POINTS)
+            .withColumn("cell", F.expr(f"point div {POINTS // CELLS}"))
+            .join(broadcast_if_small(cells.select("cell", "low", "high", "source_no")), "cell")
+            .where("point >= low and point < high").select("slot", "source_no"))
 
 
 def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -83,32 +86,30 @@ def mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     ``doc_id``, ``first_word`` and ``n_words``.  Null texts and texts without
     words have size 0 and are never taken.  Reruns give the same mix.
     """
-    spark = docs.sparkSession
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SPACE.replace("[", "[^", 1)))
     sizes = stored(docs.select("doc_id", "source", words.cast("long").alias("size"),
                                shuffled_order("doc_id").alias("position")), "sizes")
     targets = stored(source_targets(sizes), "targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block_words = max(1, min(MAX_BLOCK, total // MIN_SLOTS))
-
-    known = targets.select(F.col("source").alias("name"), "source_no", "source_size")
+    known = targets.select(F.col("source").alias("name"), "source_no", "block_words")
     lines = stored(sizes.where("size > 0").join(
         broadcast_if_small(known), F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "source_no", "source_size", "size", "position"), "lines")
+        .select("doc_id", "source_no", "block_words", "size", "position"), "lines")
     parts = (running_total(lines, "source_no", "position", F.col("size"), "start", "doc_id")
              .withColumn("block", F.explode(F.expr(
-                 f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
-             .withColumn("begin", F.greatest("start", F.col("block") * block_words))
-             .withColumn("end", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words))
+                 "sequence(start div block_words, (start + size - 1) div block_words)")))
+             .withColumn("begin", F.greatest("start", F.col("block") * F.col("block_words")))
+             .withColumn("end", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words")))
              .select("source_no", "block", "doc_id", (F.col("begin") - F.col("start")).alias("first_word"),
                      (F.col("end") - F.col("begin")).alias("n_words")))
-    blocks = F.expr(f"(source_size + {block_words - 1}) div {block_words}")
-    slots = (_slots(spark, targets, total, block_words)
-             .join(broadcast_if_small(targets.select("source_no", blocks.alias("blocks"))), "source_no")
+    slots = stored(schedule(targets), "slots")
+    count = max(slots.count(), 1)
+    ranked = running_total(slots.withColumn("position", F.col("slot") * ((2**63 - 1) // count)),
+                           "source_no", "position", F.lit(1), "rank", "slot")
+    blocks = F.expr("(source_size + block_words - 1) div block_words")
+    slots = (ranked.join(broadcast_if_small(targets.select("source_no", blocks.alias("blocks"))), "source_no")
              .select("slot", "source_no", F.expr("rank % blocks").alias("block"),
                      F.expr("rank div blocks").alias("epoch"))
-             .where(F.col("epoch") < MAX_EPOCHS)) if total else spark.createDataFrame(
-        [], "slot long, source_no int, block long, epoch long")
+             .where(F.col("epoch") < MAX_EPOCHS))
     mixed = slots.join(parts, ["source_no", "block"]).select("slot", "epoch", "doc_id", "first_word", "n_words")
     return mixed, sizes, targets
 

@@ -225,3 +225,23 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(per_source[s] - wanted[s]) <= 0.01 * total for s in weight)
     assert mixing.mixed_documents(docs).columns == docs.columns
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_tiny_sources_reach_their_targets_beside_a_huge_one(spark):
+    # Sizes alone: 5 billion words, nearly all of them in one source.
+    sizes = {"a": 5_000_000_000, "b": 500, "c": 1500, "d": 3000, "e": 20_000, "f": 40, None: 700}
+    targets = mixing.source_targets(spark.createDataFrame([*sizes.items()], "source string, size long")).persist()
+    taken = {r.source_no: r.n for r in mixing.schedule(targets).groupBy("source_no").agg(
+        mixing.F.count("*").alias("n")).collect()}
+    for row in targets.collect():
+        assert abs(taken[row.source_no] * row.block_words - row.target) <= 0.05 * row.target, row
+
+
+def test_a_tiny_source_is_mixed_whole(spark):
+    words = "w " * 50_000
+    docs = spark.createDataFrame([(i, words, "big") for i in range(40)] + [(100 + i, "a b c", "tiny") for i in range(30)],
+                                 TEXTS + ", source string")
+    mixed, _, _ = mixing.mix(docs)
+    taken = {r.tiny: r.n for r in mixed.groupBy((mixing.F.col("doc_id") >= 100).alias("tiny")).agg(
+        mixing.F.sum("n_words").alias("n")).collect()}
+    assert abs(taken[True] - 270) <= 14 and abs(taken[False] - 2_000_000) <= 20_000
