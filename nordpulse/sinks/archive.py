@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nordpulse.operators.joins import broadcast_if_small
 
@@ -31,6 +32,12 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path``, or no rows with the columns of ``schema`` before the first write."""
+    table = read_existing(spark, path)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def _from_floor(old: DataFrame, df: DataFrame, floor: tuple[str, Sequence[str]]) -> DataFrame:
     """The rows of ``old`` that a key of ``df`` can match, given a column that grows per group.
 

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nordpulse.plans.ingest import POWER_FORECASTS, PRICES, DatasetSpec, archive_batch
 from nordpulse.session import work_dir
-from nordpulse.sinks.archive import read_existing
+from nordpulse.sinks.archive import read_or_empty
 from nordpulse.sinks.topics import write_records_to_files
-from nordpulse.sources.tables import stream_table
+from nordpulse.sources.tables import read_table, stream_table
 from nordpulse.streaming.runner import drain, start
 
 
@@ -46,7 +46,8 @@ def _run(spark: SparkSession, spec: DatasetSpec, base: str, name: str) -> DataFr
     query = start_ingest(spec, stream_table(spark, base, spec.table), out_dir,
                          publish=lambda recs: write_records_to_files(recs, topic_dir, spec.topic))
     drain(query)
-    return read_existing(spark, f"{out_dir}/archive")
+    no_rows, _ = spec.split_valid(read_table(spark, base, spec.table).limit(0))
+    return read_or_empty(spark, f"{out_dir}/archive", spec.first_fetches(no_rows).schema)
 
 
 def price_live_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
+from nordpulse.schemas import RAW_MESSAGES
 from nordpulse.session import work_dir
-from nordpulse.sinks.archive import append_new_keys, read_existing
+from nordpulse.sinks.archive import append_new_keys, read_or_empty
 from nordpulse.sources.tables import stream_table
 from nordpulse.streaming.runner import drain, start
 
@@ -37,6 +39,7 @@ def raw_message_landing(spark: SparkSession, base: str) -> DataFrame:
     out_dir = work_dir(spark, "raw_message_landing")
     drain(start_landing(stream_table(spark, base, "raw_messages"), f"{out_dir}/landed",
                         f"{out_dir}/checkpoint"))
-    landed = read_existing(spark, f"{out_dir}/landed")
+    landed = read_or_empty(spark, f"{out_dir}/landed", StructType([
+        *RAW_MESSAGES.fields, StructField("landing_date", DateType())]))
     return landed.select("topic", "partition_id", "msg_offset", "msg_key", "msg_value",
                          "msg_time", "landing_date")
