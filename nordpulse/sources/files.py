@@ -89,21 +89,44 @@ def fetch_and_decode(manifest: DataFrame, transport, decoder: Decoder = parquet_
         "file_id", "model_run", "valid_time", *names[1:])
 
 
-def read_grid_files(spark: SparkSession, path: str, decoder: Decoder = parquet_grid_decoder,
-                    layers: Sequence[str] | None = None, box: dict | None = None) -> DataFrame:
-    """Decode grid files already on storage (``binaryFile``), one file per row."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    out_schema = T.StructType([T.StructField("path", T.StringType())] + CELL_SCHEMA.fields[2:])
-    names = [f.name for f in out_schema.fields]
+def decode_grids(files: DataFrame, decoder: Decoder = parquet_grid_decoder,
+                 layers: Sequence[str] | None = None, box: dict | None = None) -> DataFrame:
+    """Decode grid files given as ``path`` and ``content``, one file at a time.
+
+    Returns ``path``, ``fault`` and the cell columns.  A file that the decoder
+    can't read gives one row with the fault and null cells, an empty one none.
+    """
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("fault", T.StringType()),
+                           *CELL_SCHEMA.fields[2:]])
+    names = schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                cells = _prune(decoder(bytes(row.content)), layers, box)
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    cells = _prune(decoder(bytes(content)), layers, box)
+                except Exception as error:  # whatever a decoder makes of a damaged file
+                    fault = f"{type(error).__name__}: {error}"
+                    yield pd.DataFrame([[path, fault, *[None] * (len(names) - 2)]], columns=names, dtype=object)
+                    continue
                 if not cells.empty:
-                    yield _plain(cells.assign(path=row.path)[names])
+                    yield _plain(cells.assign(path=path, fault=None)[names])
+
+    return files.select("path", "content").mapInPandas(run, schema)
+
+
+def read_grid_files(spark: SparkSession, path: str, decoder: Decoder = parquet_grid_decoder,
+                    layers: Sequence[str] | None = None, box: dict | None = None) -> DataFrame:
+    """Decode the grid files below ``path``; see :func:`decode_grids`."""
+    return decode_grids(spark.read.format("binaryFile").load(path), decoder, layers, box)
+
 
-    return files.mapInPandas(run, out_schema)
+def stream_files(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int = 1000) -> DataFrame:
+    """The files that arrive below ``folder``, as a stream of ``path`` and ``content``."""
+    return (spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(folder).select("path", "content"))
 
 
 ARCHIVE_LINES = "archive string, member string, line_no bigint, line string"

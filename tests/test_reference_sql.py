@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from nordpulse.plans import (backlog, daily, forecasts, geo, messages, model, observations,
+from nordpulse.plans import (backlog, consumers, daily, forecasts, geo, messages, model, observations,
                              power, prices, runs, sql, wire)
 from nordpulse.schemas import TABLES
 from tests.conftest import assert_same_rows
@@ -67,6 +67,7 @@ JOBS = {
     "price_gap_requests": prices.price_gap_requests,
     "production_price_hours": power.production_price_hours,
     "municipality_daily_weather": daily.municipality_daily_weather,
+    "consumer_catch_up": consumers.consumer_catch_up,
 }
 
 
