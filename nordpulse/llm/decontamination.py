@@ -52,8 +52,8 @@ def _templates(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, _words(text).alias("words"), _template(text).alias("template"))
 
 
-def _windows(templates: DataFrame, forms: list[tuple[int, bool]], *keys: str) -> DataFrame:
-    """A row for every window: its keys, place ``at`` and ``hash``.
+def _windows(templates: DataFrame, forms: list[tuple[int, bool]], *keys: str, with_words: bool = False) -> DataFrame:
+    """A row for every window: its keys and ``hash``, on request also its words as ``doc_words``.
 
     ``forms`` are the widths of the windows, each with whether the words
     themselves are hashed and not their template.
@@ -62,7 +62,8 @@ def _windows(templates: DataFrame, forms: list[tuple[int, bool]], *keys: str) ->
         last = F.size("template") - width
         words = F.col("lowered" if literal else "template")
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice(words, i + 1, width)).alias("hash"))))
+            F.xxhash64(F.slice(words, i + 1, width)).alias("hash"),
+            *[F.slice("words", i + 1, width).alias("doc_words")] * with_words)))
 
     if any(literal for _, literal in forms):
         templates = templates.withColumn("lowered", F.transform("words", F.lower))
@@ -122,14 +123,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hit = stored(_windows(_templates(texts, "doc_id"), forms, "doc_id")
                  .join(wanted, "hash", "left_semi").select("doc_id").distinct(), "hit_documents")
     found = stored(_templates(texts.join(broadcast_if_small(hit), "doc_id"), "doc_id"), "hit_templates")
-    placed = (_windows(found, forms, "doc_id").join(wanted, "hash")
-              .join(found.select("doc_id", F.col("words").alias("doc_words")), "doc_id")
+    placed = (_windows(found, forms, "doc_id", with_words=True).join(wanted, "hash")
               .join(broadcast_if_small(items), "item_id"))
 
     slots = F.filter(F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct(
         F.get("template", F.col("item_at") + k).alias("kind"),
         F.lower(F.get("words", F.col("item_at") + k)).alias("was"),
-        F.lower(F.get("doc_words", F.col("at") + k)).alias("now"))),
+        F.lower(F.get("doc_words", k)).alias("now"))),
         lambda slot: slot["kind"].rlike(PLACEHOLDER))
     # Within a window, names and their replacements must pair off one to one.
     names = F.filter("slots", lambda s: s["kind"].contains(NAMED))
