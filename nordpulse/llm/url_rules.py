@@ -1,7 +1,8 @@
 """Judge URLs by explicit host and path rules, else by mined token combinations.
 
-FP-growth finds combinations of URL tokens that several pages labelled bad have
-in common.  Those that few other labelled pages have become rules.  Pages meet
+Tokens that stand in bad pages only, or nearly so, are rules by themselves.  Of
+the others, FP-growth finds combinations that several pages labelled bad have in
+common; those that few other labelled pages have become rules too.  Pages meet
 a rule through its rarest token.
 """
 
@@ -54,13 +55,20 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     ``labelled`` has ``page_id``, ``tokens`` and the boolean ``bad``.
     ``support`` is the number of bad pages.  Of tokens that stand in exactly the
     same labelled pages one is used, as their combinations would say the same.
+    A token that is a rule by itself is in no combination, which would match
+    nothing else.
     """
     rows = stored(labelled.select("page_id", "tokens", "bad"), "labelled_urls")
     each = rows.select("page_id", "bad", F.explode("tokens").alias("token"))
     tokens = stored(each.groupBy("token").agg(
         F.count("*").alias("pages"), F.count_if("bad").alias("bad_pages"),
         F.bit_xor(F.xxhash64("page_id")).alias("which")).where(F.col("bad_pages") >= MIN_PAGES)
-        .groupBy("pages", "which").agg(F.min("token").alias("token")).select("token", "pages"), "url_tokens")
+        .groupBy("pages", "bad_pages", "which").agg(F.min("token").alias("token"))
+        .withColumn("confidence", F.col("bad_pages") / F.col("pages")), "url_tokens")
+    alone = F.col("confidence") >= MIN_CONFIDENCE
+    single = tokens.where(alone).select(F.xxhash64("token").alias("rule_id"), F.array("token").alias("tokens"),
+                                        F.col("bad_pages").alias("support"), F.col("token").alias("rarest"), "confidence")
+    tokens = tokens.where(~alone).select("token", "pages")
     used = stored(each.join(broadcast_if_small(tokens), "token").groupBy("page_id", "bad")
                   .agg(F.collect_set("token").alias("tokens")), "used_url_tokens")
     bad = used.where("bad")
@@ -76,7 +84,7 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     others = _covered(used.where("not bad"), common).groupBy("rule_id").agg(F.count("*").alias("others"))
     confidence = F.col("support") / (F.col("support") + F.coalesce("others", F.lit(0)))
     return stored(common.join(others, "rule_id", "left").withColumn("confidence", confidence)
-                  .where(F.col("confidence") >= MIN_CONFIDENCE).drop("others"), "url_rules")
+                  .where(F.col("confidence") >= MIN_CONFIDENCE).drop("others").unionByName(single), "url_rules")
 
 
 def matched_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
