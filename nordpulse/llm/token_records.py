@@ -28,6 +28,9 @@ from nordpulse.session import work_dir
 END_ID = 1
 # Encodings of words that a worker remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
+# Files are read whole, so large tables get a file for each FILE_BYTES of text.
+# Ranges of doc_id differ in size; this leaves room below the 2 GB of a value.
+FILE_BYTES = 2**27
 
 
 def masked(checksum: int) -> int:
@@ -119,7 +122,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     end id alone.  Rows that share a doc_id are ordered by text.  Spark's own
     file writer is used, so any storage works and a lost task leaves no part.
     """
-    ordered = (docs.select("doc_id", "text").repartitionByRange("doc_id")
+    files = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES
+    many = [files] if files > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    ordered = (docs.select("doc_id", "text").repartitionByRange(*many, "doc_id")
                .sortWithinPartitions("doc_id", "text"))
     (ordered.mapInPandas(_records(tokenizer, end_id), "record binary")
      .select(F.col("record").cast("string")).write.text(folder))
