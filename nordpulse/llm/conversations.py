@@ -96,12 +96,13 @@ def formatted_conversations(conversations: DataFrame, template: str = TEMPLATE)
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``, a row
     per turn.  Turns are taken by ``turn``, then role and text; nulls sort
-    first, and null roles and texts are empty.  ``learnt`` has the stretches of
+    first, and null roles and texts are empty.  Rows without a ``conv_id`` belong
+    to no conversation and are left out.  ``learnt`` has the stretches of
     the part, in characters, under the template's generation tags.  Most
     conversations have one part; very long ones have several, in order and cut
     between pieces of the template, so no task holds one whole.
     """
-    turns = (conversations.select("conv_id", "turn", "role", "text").repartition("conv_id")
+    turns = (conversations.select("conv_id", "turn", "role", "text").where("conv_id is not null").repartition("conv_id")
              .sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text"))
     return turns.mapInPandas(_format(template), PARTS)
 

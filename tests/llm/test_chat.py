@@ -64,3 +64,11 @@ def test_conversations_come_back(spark, monkeypatch, part_chars):
             "".join(f"{r[2] or ''}\n{r[3] or ''}\n" for r in turns).encode()).hexdigest()
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(said), hashlib.sha256(said.encode()).hexdigest())
     assert conversation_digests(formatted_conversations(table.limit(0))).count() == 0
+
+
+def test_rows_without_a_conversation_are_left_out(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "lost"), (3, 0, "user", "hi"), (None, 1, "assistant", "lost"), (3, 1, "assistant", "ho")]
+    digests = conversation_digests(formatted_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).collect()
+    assert [(r.conv_id, r.n_turns, r.loss_chars) for r in digests] == [(3, 2, 2)]

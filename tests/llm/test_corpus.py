@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from nordpulse.llm import decontamination, mixing, sharding, token_records, toxicity, url_rules
-from nordpulse.llm.boilerplate import without_boilerplate
+from nordpulse.llm.boilerplate import page_text, without_boilerplate
 
 TEXTS = "doc_id long, text string"
 
@@ -245,3 +246,50 @@ def test_a_tiny_source_is_mixed_whole(spark):
     taken = {r.tiny: r.n for r in mixed.groupBy((mixing.F.col("doc_id") >= 100).alias("tiny")).agg(
         mixing.F.sum("n_words").alias("n")).collect()}
     assert abs(taken[True] - 270) <= 14 and abs(taken[False] - 2_000_000) <= 20_000
+
+
+def test_long_texts_with_many_copies_of_an_item_take_linear_time(spark):
+    item = "If you buy 3 pens and 5 books in the shop then how many things do you have"
+    docs = spark.createDataFrame([(1, f"{item}. " * 16_000), (2, "no item here " * 50_000)], TEXTS)
+    begin = time.monotonic()
+    got = decontamination.benchmark_matches(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.changed) for r in got] == [(1, 7, False)]
+    assert time.monotonic() - begin < 60
+
+
+def test_many_tokens_of_bad_pages_make_no_combinations(spark):
+    rng = random.Random(7)
+    bad = [(i, "http://x.org/" + "/".join(f"part{j}" for j in range(40) if rng.random() < 0.9)) for i in range(1000)]
+    good = [(i, f"http://x.org/{'part3' if i % 2 else 'news'}/{i}") for i in range(2000, 4000)]
+    labels = spark.createDataFrame([(i, int(i >= 2000)) for i, _ in bad + good], "doc_id long, quality int")
+    pages = spark.createDataFrame(bad + good, "page_id long, url string")
+    blocked = {r.page_id for r in url_rules.judged_urls(pages, labels).where("verdict = 'block'").collect()}
+    assert blocked == {i for i, _ in bad}
+
+
+def test_boilerplate_equals_counting_by_hand(spark):
+    rng = random.Random(11)
+    lines = [f"common line {i}" for i in range(4)] + ["menu", "ok", " ", ""] + [f"own {i}" for i in range(400)]
+    rows = [(i, rng.choice(["a", "b", None]), "\n".join(rng.choices(lines, weights=[9] * 8 + [1] * 400, k=rng.randrange(9))), 1)
+            for i in range(300)] + [(900, "a", None, 1), (901, "c", "menu\n" * 30_000, 1)]
+    texts = defaultdict(set)
+    for _, site, text, _ in rows:
+        texts[site].add(text)
+
+    def drops(site, line):
+        n = sum(line.strip() in {x.strip() for x in (t or "").split("\n")} for t in texts[site])
+        least, share = (3, 0.001) if len(line.split()) >= 3 else (5, 0.1)
+        return bool(line.strip()) and n >= least and n > share * len(texts[site] - {None})
+
+    want = {i: None if t is None else "\n".join(x for x in t.split("\n") if not drops(s, x)) for i, s, t, _ in rows if i != 901}
+    docs = spark.createDataFrame(rows, "doc_id long, site string, text string, n_lines int")
+    got = {r.doc_id: r.text for r in without_boilerplate(docs, "doc_id", "site").collect()}
+    assert got.pop(901) == rows[-1][2] and got == want
+    assert without_boilerplate(docs.limit(0), "doc_id", "site").count() == 0
+
+
+def test_html_becomes_lines(spark):
+    html = ("<html><head><title>T</title></head><body><!-- <p>no</p> --><ul><li>One</li><li><a href='/'>Two</a> &amp; more</li></ul>"
+            "<script>var x = '</p>';</script><p>Three<br>four<b>teen</b></p>  <PRE>five</PRE></body></html>")
+    rows = spark.createDataFrame([(html,), (None,), ("plain",)], "html string").select(page_text("html").alias("text")).collect()
+    assert [r.text for r in rows] == ["One\nTwo &amp; more\nThree\nfourteen\nfive", None, "plain"]
