@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordpulse.llm.url_rules import url_host
-from nordpulse.llm.work import SPACE, stored, table
+from nordpulse.llm.work import stored, table
 
 # A line is boilerplate when more than this share of the site's different pages
 # have it, and at least this many pages.
 MAX_SHARE, MIN_PAGES = 0.1, 5
 # The same for lines of at least LONG_WORDS words, which hardly repeat by chance.
 LONG_WORDS, LONG_SHARE, LONG_PAGES = 3, 0.001, 3
+IS_LONG = rf"(?:\S+\s+){{{LONG_WORDS - 1}}}\S"
 # Parts of a page that nobody reads, and tags that begin or end a line.
 HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
 BLOCK = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|"
@@ -38,7 +39,7 @@ def without_boilerplate(pages: DataFrame, page: str, site: str, text: str = "tex
                         F.xxhash64(text).alias("_copy"))
     split = F.split("_text", "\n")
     keys = F.array_distinct(F.transform(F.filter(split, lambda x: F.trim(x) != ""), lambda x: F.struct(
-        _line_key(x).alias("_line"), (F.size(F.split(F.trim(x), SPACE)) >= LONG_WORDS).alias("_long"))))
+        _line_key(x).alias("_line"), x.rlike(IS_LONG).alias("_long"))))
     known = stored(rows.select("_page", "_site", "_copy", keys.alias("_keys")), "page_lines")
     totals = known.groupBy(F.col("_site").alias("_of")).agg(F.count_distinct("_copy").alias("_pages"))
     lines = known.select("_page", "_site", "_copy", F.inline("_keys"))
@@ -69,7 +70,7 @@ def page_text(html: str) -> Column:
     Scripts, styles and comments are left out; character references stay.
     """
     blocks = F.regexp_replace(F.regexp_replace(html, HIDDEN, ""), BLOCK, "\n")
-    return F.btrim(F.regexp_replace(F.regexp_replace(blocks, "<[^>]*>", ""), r"\s*\n\s*", "\n"), F.lit("\n"))
+    return F.btrim(F.regexp_replace(F.regexp_replace(blocks, "<[^>]*>", ""), r"\n\s+", "\n"), F.lit("\n"))
 
 
 def pages_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
