@@ -59,7 +59,7 @@ def power_archive(feed: DataFrame) -> DataFrame:
     return first_fetches(valid)
 
 
-def power_forecast_ingest(spark: SparkSession, base: str) -> DataFrame:
+def first_forecasts(spark: SparkSession, base: str) -> DataFrame:
     """First valid fetch per 5-minute slot, zone and forecast type."""
     return power_archive(read_table(spark, base, "power_forecasts"))
 
@@ -83,7 +83,7 @@ def revisions(archive: DataFrame) -> DataFrame:
 
 def power_forecast_revisions(spark: SparkSession, base: str) -> DataFrame:
     """How much production forecasts move between day-ahead and the latest value."""
-    return revisions(power_forecast_ingest(spark, base))
+    return revisions(first_forecasts(spark, base))
 
 
 def production_hours(archive: DataFrame, prices: DataFrame) -> DataFrame:
@@ -99,5 +99,5 @@ def production_hours(archive: DataFrame, prices: DataFrame) -> DataFrame:
 
 def production_price_hours(spark: SparkSession, base: str) -> DataFrame:
     """Hourly solar and wind forecasts beside the spot price of their zone."""
-    return production_hours(power_forecast_ingest(spark, base),
+    return production_hours(first_forecasts(spark, base),
                             price_archive(read_table(spark, base, "price_feed"), zones=None))

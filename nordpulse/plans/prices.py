@@ -84,8 +84,8 @@ ARCHIVE_COLUMNS = ["hour_utc", "hour_dk", "price_area", "spot_price_dkk", "spot_
                    "seq", "record_key"]
 
 
-def price_backfill_archive(spark: SparkSession, base: str) -> DataFrame:
-    """The deduplicated price archive of the two home zones."""
+def home_archive(spark: SparkSession, base: str) -> DataFrame:
+    """What the feed puts into the price archive of the two home zones."""
     return price_archive(read_table(spark, base, "price_feed")).select(*ARCHIVE_COLUMNS)
 
 
@@ -127,7 +127,7 @@ def spread(archive: DataFrame, low: str = "DK1", high: str = "DK2") -> DataFrame
 
 def zone_price_spread(spark: SparkSession, base: str) -> DataFrame:
     """Hourly DK2 minus DK1 price for hours where both zones have an archived price."""
-    return spread(price_backfill_archive(spark, base))
+    return spread(home_archive(spark, base))
 
 
 def monthly_quantiles(archive: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -193,7 +193,7 @@ def page(archive: DataFrame, offset: int, limit: int) -> DataFrame:
 
 def price_page(spark: SparkSession, base: str, offset: int = 100, limit: int = 10_000) -> DataFrame:
     """One page of the archive in the source's order (skip 100 rows, up to 10,000)."""
-    rows = page(price_backfill_archive(spark, base), offset, limit)
+    rows = page(home_archive(spark, base), offset, limit)
     return rows.select("row_no", "hour_utc", "price_area", "spot_price_dkk", "spot_price_eur")
 
 
@@ -258,7 +258,7 @@ def unpublished_keys(archive: DataFrame, messages: DataFrame, topic: str = "spot
 
 def unpublished_price_keys(spark: SparkSession, base: str) -> DataFrame:
     """Archive price keys absent from the landed spot_price messages."""
-    keys = unpublished_keys(price_backfill_archive(spark, base),
+    keys = unpublished_keys(home_archive(spark, base),
                             read_table(spark, base, "raw_messages"))
     return keys.select("record_key", "hour_utc", "price_area")
 
@@ -323,4 +323,4 @@ def gap_requests(archive: DataFrame, zones: Sequence[str] = HOME_ZONES, days: in
 
 def price_gap_requests(spark: SparkSession, base: str) -> DataFrame:
     """The requests that would fill the gaps of the home zones' price archive."""
-    return gap_requests(price_backfill_archive(spark, base))
+    return gap_requests(home_archive(spark, base))

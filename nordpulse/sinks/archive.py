@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,11 +112,16 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*partition_by, F.xxhash64(*df.columns))
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append ``df``; with partition columns, rows are first clustered by folder."""
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Append ``df`` and return its number of rows, counted on the way.
+
+    With partition columns, rows are first clustered by folder.
+    """
     if partition_by:
         df = cluster_for_write(df, partition_by)
-    writer = df.write.mode("append")
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return written.get["rows"]

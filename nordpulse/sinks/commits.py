@@ -30,11 +30,15 @@ class Batch:
     """
 
     def __init__(self, spark: SparkSession, root: str, label: str = "") -> None:
-        self.spark, self.root, self.label, self.name = spark, root, label, uuid.uuid4().hex
+        self.spark, self.root, self.label, self.name = spark, root, label, f"b{uuid.uuid4().hex}"
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write rows of ``table``, which nobody sees yet."""
-        append_rows(rows.withColumn("batch", F.lit(self.name)), f"{self.root}/{table}", ["batch", *partition_by])
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Write rows of ``table``, which nobody sees yet; returns their number."""
+        return append_rows(rows.withColumn("batch", F.lit(self.name)), f"{self.root}/{table}", ["batch", *partition_by])
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that this batch has written to ``table``."""
+        return self.spark.read.parquet(f"{self.root}/{table}").where(F.col("batch") == self.name).drop("batch")
 
     def commit(self) -> None:
         """Show everything the batch has written."""

@@ -10,29 +10,26 @@ partitions (UTC months) the batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nordpulse.plans.ingest import POWER_FORECASTS, PRICES, DatasetSpec, archive_batch
+from nordpulse.plans.ingest import POWER_FORECASTS, PRICES, DatasetSpec, archive_batch, archived
 from nordpulse.session import work_dir
-from nordpulse.sinks.archive import read_or_empty
-from nordpulse.sinks.topics import write_records_to_files
-from nordpulse.sources.tables import read_table, stream_table
+from nordpulse.sources.tables import stream_table
 from nordpulse.streaming.runner import drain, start
 
 
 def start_ingest(spec: DatasetSpec, feed: DataFrame, out_dir: str,
-                 publish: Callable[[DataFrame], None] | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream of ``spec`` over the streaming DataFrame ``feed``."""
-    archive_path, rejects_path = f"{out_dir}/archive", f"{out_dir}/rejects"
+    """Start the ingest stream of ``spec`` over the streaming DataFrame ``feed``.
 
+    Each micro-batch is one commit below ``out_dir``; read the results with
+    ``archived``, ``rejected`` and ``published`` of ``nordpulse.plans.ingest``.
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            archive_batch(spec, batch, archive_path, rejects_path, publish)
+            archive_batch(spec, batch, out_dir)
         finally:
             batch.unpersist()
 
@@ -42,12 +39,8 @@ def start_ingest(spec: DatasetSpec, feed: DataFrame, out_dir: str,
 
 def _run(spark: SparkSession, spec: DatasetSpec, base: str, name: str) -> DataFrame:
     out_dir = work_dir(spark, name)
-    topic_dir = f"{out_dir}/published"
-    query = start_ingest(spec, stream_table(spark, base, spec.table), out_dir,
-                         publish=lambda recs: write_records_to_files(recs, topic_dir, spec.topic))
-    drain(query)
-    no_rows, _ = spec.split_valid(read_table(spark, base, spec.table).limit(0))
-    return read_or_empty(spark, f"{out_dir}/archive", spec.first_fetches(no_rows).schema)
+    drain(start_ingest(spec, stream_table(spark, base, spec.table), out_dir))
+    return archived(spark, spec, out_dir)
 
 
 def price_live_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from nordpulse import schemas
 from nordpulse.plans import prices
-from nordpulse.plans.ingest import PRICES, archive_batch
-from nordpulse.sinks.archive import read_existing
+from nordpulse.plans.ingest import PRICES, archive_batch, archived, forward, published, rejected
+from nordpulse.sinks.commits import Batch
 
 T0 = dt.datetime(2024, 10, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -76,13 +76,57 @@ def test_page_numbers_rows_newest_first(spark):
 def test_archive_rerun_adds_nothing(spark, tmp_path):
     df = feed(spark, [(1, "2024-10-01T10:00:00", "2024-10-01T12:00:00", "DK1", 75.0, 10.0),
                       (2, "2024-11-01T10:00:00", "2024-11-01T11:00:00", "DK2", 75.0, None)])
-    path = str(tmp_path / "archive")
-    assert archive_batch(PRICES, df, path, str(tmp_path / "rejects")) == (1, 1)
-    assert archive_batch(PRICES, df, path, str(tmp_path / "rejects")) == (0, 0)
+    root = str(tmp_path)
+    assert archive_batch(PRICES, df.limit(0), root) == (0, 0, 0)
+    assert archived(spark, PRICES, root).columns == prices.ARCHIVE_COLUMNS
+    assert archive_batch(PRICES, df, root) == (1, 0, 1)
+    assert archive_batch(PRICES, df, root) == (0, 1, 0)
     later = feed(spark, [(9, "2024-10-01T10:00:00", "2024-10-01T12:00:00", "DK1", 99.0, 99.0)])
-    assert archive_batch(PRICES, later, path) == (0, 0)
-    archived = read_existing(spark, path).collect()
-    assert len(archived) == 1 and archived[0]["seq"] == 1
+    assert archive_batch(PRICES, later, root) == (0, 1, 0)
+    assert [row["seq"] for row in archived(spark, PRICES, root).collect()] == [1]
+    assert [row["seq"] for row in rejected(spark, PRICES, root).collect()] == [2]
+
+
+@pytest.mark.parametrize("step", ["published", "rejects"])
+def test_stop_between_archive_and_topic_repeats_and_loses_nothing(spark, tmp_path, monkeypatch, step):
+    df = feed(spark, [(1, "2024-10-01T10:00:00", "2024-10-01T12:00:00", "DK1", 75.0, 10.0),
+                      (2, "2024-10-01T11:00:00", "2024-10-01T13:00:00", "DK2", 75.0, 11.0)])
+    root, write = str(tmp_path), Batch.write
+
+    def stop(batch, table, *rest):
+        if table == step:
+            raise OSError("stopped")
+        return write(batch, table, *rest)
+
+    monkeypatch.setattr(Batch, "write", stop)
+    with pytest.raises(OSError):
+        archive_batch(PRICES, df, root)
+    monkeypatch.undo()
+    assert archived(spark, PRICES, root).isEmpty() and published(spark, root).isEmpty()
+    assert archive_batch(PRICES, df, root) == (2, 0, 0)
+    assert archived(spark, PRICES, root).count() == 2
+    assert sorted(row["key"] for row in published(spark, root).collect()) == [
+        "2024-10-01T10:00:00_DK1", "2024-10-01T11:00:00_DK2"]
+
+
+def test_published_records_are_forwarded_once(spark, tmp_path):
+    row = (1, "2024-10-01T10:00:00", "2024-10-01T12:00:00", "DK1", 75.0, 10.0)
+    root, sent = str(tmp_path), []
+
+    def send(records):
+        sent.extend((r["topic"], r["key"]) for r in records.collect())
+
+    def fail(records):
+        raise OSError("no broker")
+
+    assert forward(spark, root, send) == 0
+    archive_batch(PRICES, feed(spark, [row]), root)
+    with pytest.raises(OSError):
+        forward(spark, root, fail)
+    assert (forward(spark, root, send), forward(spark, root, send)) == (1, 0)
+    archive_batch(PRICES, feed(spark, [row, (2, "2024-10-01T11:00:00", *row[2:])]), root)
+    assert forward(spark, root, send) == 1
+    assert sent == [("spot_price", "2024-10-01T10:00:00_DK1"), ("spot_price", "2024-10-01T11:00:00_DK1")]
 
 
 def test_ingest_counts_classes(spark):
@@ -114,7 +158,7 @@ def test_plan_dedup_is_aggregate_with_partial_combine(spark):
 
 @pytest.mark.parametrize("offset,limit", [(0, 7), (100, 10_000), (250, 50), (10**9, 10)])
 def test_pages_equal_the_sorted_archive(spark, offset, limit):
-    archive = prices.price_backfill_archive(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    archive = prices.home_archive(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
     rows = sorted(archive.collect(), key=lambda r: r["price_area"])
     rows.sort(key=lambda r: r["hour_utc"], reverse=True)
     page = sorted(prices.page(archive, offset, limit).collect(), key=lambda r: r["row_no"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from nordpulse.plans import (backlog, consumers, daily, forecasts, geo, messages, model, observations,
+from nordpulse.plans import (backlog, consumers, daily, forecasts, geo, ingest, messages, model, observations,
                              power, prices, runs, sql, wire)
 from nordpulse.schemas import TABLES
 from tests.conftest import assert_same_rows
@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows
 JOBS = {
     "daily_zone_weather_price": daily.daily_zone_weather_price,
     "training_table": daily.training_table,
-    "price_backfill_archive": prices.price_backfill_archive,
+    "price_backfill_archive": ingest.price_backfill_archive,
     "price_rejects": prices.price_rejects,
     "price_daily_stats": prices.price_daily_stats,
     "zone_price_spread": prices.zone_price_spread,
@@ -22,7 +22,7 @@ JOBS = {
     "price_corrections": prices.price_corrections,
     "ingest_counts": prices.ingest_counts,
     "unpublished_price_keys": prices.unpublished_price_keys,
-    "power_forecast_ingest": power.power_forecast_ingest,
+    "power_forecast_ingest": ingest.power_forecast_ingest,
     "power_forecast_revisions": power.power_forecast_revisions,
     "power_forecast_rejects": power.power_forecast_rejects,
     "station_observation_rows": observations.station_observation_rows,

@@ -101,12 +101,12 @@ def test_published_prices_can_be_parsed_back(spark, sf0001, tmp_path):
     from nordpulse.plans import ingest, messages, prices
 
     summary = ingest.ingest(spark, ingest.PRICES, sf0001, str(tmp_path)).first()
-    published = spark.read.parquet(f"{tmp_path}/published")
+    published = ingest.published(spark, str(tmp_path))
     log = published.select("topic", F.lit(0).alias("partition_id"), F.monotonically_increasing_id().alias("msg_offset"),
                            F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"))
     parsed, rejects = messages.price_records(log)
     columns = ["hour_utc", "price_area", "spot_price_dkk", "spot_price_eur"]
-    archive = prices.price_backfill_archive(spark, sf0001).select(columns)
+    archive = prices.home_archive(spark, sf0001).select(columns)
     assert rejects.count() == 0 and parsed.count() == archive.count() == summary["new_keys"]
     as_float = lambda df: {(r[0], r[1], round(r[2], 3), round(r[3], 3)) for r in df.select(columns).collect()}
     assert as_float(parsed) == as_float(archive)
