@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordpulse.operators.nearest import nearest_targets
-from nordpulse.plans.observations import (station_groups, station_observation_rows, used_features,
+from nordpulse.plans.observations import (complete_station_rows, station_groups, used_features,
                                           zone_means)
 from nordpulse.plans.prices import price_archive
 from nordpulse.schemas import WEATHER_PARAMETERS
@@ -53,15 +53,19 @@ def hourly_training_rows(zone_avg: DataFrame, archive: DataFrame) -> DataFrame:
         "zone", "hour_utc", "n_windows", *WEATHER_PARAMETERS, "price_eur")
 
 
-def training_table(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly zone weather joined with the same zone's hourly spot price."""
-    return hourly_training_rows(_zone_avg(spark, base),
-                                price_archive(read_table(spark, base, "price_feed")))
+def write_training_table(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Write the hourly training rows as Parquet for the model and return the written table.
+
+    Fails if there is something at ``path``.
+    """
+    hourly_training_rows(_zone_avg(spark, base),
+                         price_archive(read_table(spark, base, "price_feed"))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def write_training_table(spark: SparkSession, base: str, path: str) -> None:
-    """Write the hourly training rows (zone weather and price) as Parquet for the model."""
-    training_table(spark, base).write.mode("overwrite").parquet(path)
+def training_table(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly zone weather joined with the same zone's hourly spot price, as the model reads it."""
+    return write_training_table(spark, base, f"{work_dir(spark, 'training_table')}/rows")
 
 
 MUNICIPALITY_AVERAGES = ["temp_dry", "cloud_cover", "humidity", "wind_speed"]
@@ -95,5 +99,5 @@ def municipality_daily_weather(spark: SparkSession, base: str) -> DataFrame:
     The station days are stored once, so the observations are read once.
     """
     path = f"{work_dir(spark, 'municipality_daily_weather')}/station_days"
-    station_days(station_observation_rows(spark, base)).write.parquet(path)
+    station_days(complete_station_rows(spark, base)).write.parquet(path)
     return municipality_weather(spark.read.parquet(path), read_table(spark, base, "municipalities"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nordpulse.functions.text import parse_decimal_comma
+from nordpulse.session import work_dir
 from nordpulse.sources.tables import read_table
 
 FEATURES = ["Temperature", "Wind", "Sunshine", "Rain"]
@@ -65,11 +66,14 @@ def coefficients(spark: SparkSession, model: PipelineModel, n_rows: int,
 
 
 def price_model_training(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the price model and report its terms and the number of rows fitted."""
-    training = read_table(spark, base, "price_training")
-    model = fit(training)
-    n_rows = model.stages[-1].summary.numInstances
-    return coefficients(spark, model, n_rows)
+    """Fit and save the price model; report the saved model's terms and the number of rows fitted."""
+    model = fit(read_table(spark, base, "price_training"))
+    path = f"{work_dir(spark, 'price_model')}/model"
+    save_model(model, path)
+    saved = load_model(path)
+    names = {name.lower(): name for name in FEATURES}
+    order = [names[column.lower()] for column in saved.stages[0].getInputCols()]
+    return coefficients(spark, saved, model.stages[-1].summary.numInstances, order)
 
 
 def save_model(model: PipelineModel, path: str) -> None:

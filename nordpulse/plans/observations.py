@@ -20,7 +20,9 @@ from nordpulse.functions.timefmt import (format_utc_z, parse_utc_z, seconds_betw
 from nordpulse.functions.weather import circular_mean_deg
 from nordpulse.operators.joins import broadcast_if_small
 from nordpulse.schemas import WEATHER_PARAMETERS
+from nordpulse.session import work_dir
 from nordpulse.sinks.archive import cluster_for_write
+from nordpulse.sinks.topics import records, write_records_to_files
 from nordpulse.sources.tables import read_table
 
 LATE_AFTER_S = 3 * 3600   # the live stream accepts features up to three hours late
@@ -114,11 +116,18 @@ def _groups(spark: SparkSession, base: str, group_col: str = "window_start") ->
     return station_groups(used_features(read_table(spark, base, "obs_features")), group_col)
 
 
-def station_observation_rows(spark: SparkSession, base: str) -> DataFrame:
-    """One wide row per known station and complete 10-minute window."""
+def complete_station_rows(spark: SparkSession, base: str) -> DataFrame:
+    """One wide row per known station and complete 10-minute window, for other reports."""
     return station_rows(_groups(spark, base), read_table(spark, base, "stations"))
 
 
+def station_observation_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The station rows as written and published, one per known station and complete window."""
+    out_dir = work_dir(spark, "station_observation_rows")
+    write_observation_tables(spark, base, out_dir)
+    return spark.read.parquet(f"{out_dir}/station_rows")
+
+
 def station_observation_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Station-window groups that are not published: unknown station or incomplete."""
     _, rejects = split_station_rows(_groups(spark, base), read_table(spark, base, "stations"))
@@ -126,8 +135,10 @@ def station_observation_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def zone_observation_avg(spark: SparkSession, base: str) -> DataFrame:
-    """Per zone and 10-minute window, the unweighted mean of each parameter."""
-    return zone_means(_groups(spark, base), read_table(spark, base, "stations"))
+    """The zone means as written and published, one row per zone and 10-minute window."""
+    out_dir = work_dir(spark, "zone_observation_avg")
+    write_observation_tables(spark, base, out_dir)
+    return spark.read.parquet(f"{out_dir}/zone_means")
 
 
 def station_poll_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -242,13 +253,19 @@ def write_observation_tables(spark: SparkSession, base: str, out_dir: str) -> No
 
     The per-(station, window) aggregate is written once and the three outputs
     are derived from that table, so the feature scan and its shuffle run once.
+    Station rows and zone means are also published under their ``record_key``.
+    ``out_dir`` must be new, as tables are never overwritten.
     """
     stations = read_table(spark, base, "stations")
     groups_path = f"{out_dir}/station_windows"
     windows = _groups(spark, base).withColumn("day", F.to_date("window_start"))
-    cluster_for_write(windows, ["day"]).write.mode("overwrite").partitionBy("day").parquet(groups_path)
+    cluster_for_write(windows, ["day"]).write.partitionBy("day").parquet(groups_path)
     groups = spark.read.parquet(groups_path).drop("day")
     rows, rejects = split_station_rows(groups, stations)
-    station_rows(groups, stations).write.mode("overwrite").parquet(f"{out_dir}/station_rows")
-    zone_means(groups, stations).write.mode("overwrite").parquet(f"{out_dir}/zone_means")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    rejects.write.parquet(f"{out_dir}/rejects")
+    for name, table in (("station_rows", station_rows(groups, stations)),
+                        ("zone_means", zone_means(groups, stations))):
+        table.write.parquet(f"{out_dir}/{name}")
+        written = spark.read.parquet(f"{out_dir}/{name}")
+        write_records_to_files(records(written, "record_key", written.drop("record_key").columns),
+                               f"{out_dir}/published", name)

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from nordpulse.functions.timefmt import (RUN_STEP_S, current_model_run, earliest_model_run,
                                          floor_seconds, hours_between, parse_utc_z,
                                          run_from_file_name, valid_time_from_file_name)
+from nordpulse.session import work_dir
+from nordpulse.sinks.archive import append_new_keys, read_or_empty
+from nordpulse.sinks.topics import records, write_records_to_files
 from nordpulse.sources.tables import read_table
 
+# Columns of the audit and manifest tables.
+AUDIT = "model_run timestamp, n_files bigint, status string, publishable boolean, expired boolean"
+MANIFEST = "file_id string, url string, model_run timestamp, valid_time timestamp, lead_hours int"
 FILES_PER_RUN = 61
 DEFAULT_AS_OF = "2024-12-31T22:30:00Z"
 
@@ -141,8 +147,10 @@ def audit(spark: SparkSession, files: DataFrame, as_of: str = DEFAULT_AS_OF) ->
 
 
 def forecast_audit(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Complete, incomplete or missing; publishable; expired -- per grid run."""
-    return audit(spark, read_table(spark, base, "forecast_files"), as_of)
+    """The audit table's rows: complete, incomplete or missing; publishable; expired -- per grid run."""
+    path = f"{work_dir(spark, 'forecast_audit')}/audit"
+    append_audit(audit(spark, read_table(spark, base, "forecast_files"), as_of), path, as_of)
+    return read_or_empty(spark, path, f"{AUDIT}, as_of string").drop("as_of")
 
 
 def pending(spark: SparkSession, files: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -188,8 +196,11 @@ def manifest(spark: SparkSession, files: DataFrame, as_of: str = DEFAULT_AS_OF)
 
 
 def forecast_manifest(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The manifest of forecast files for the download workers."""
-    return manifest(spark, read_table(spark, base, "forecast_files"), as_of)
+    """The manifest that the download workers read, with each file's record published."""
+    out_dir = work_dir(spark, "forecast_manifest")
+    write_manifest(manifest(spark, read_table(spark, base, "forecast_files"), as_of), f"{out_dir}/manifest",
+                   lambda recs: write_records_to_files(recs, f"{out_dir}/published", "forecast_urls"))
+    return read_or_empty(spark, f"{out_dir}/manifest", MANIFEST)
 
 
 def append_audit(audit_rows: DataFrame, path: str, as_of: str = DEFAULT_AS_OF) -> int:
@@ -198,7 +209,6 @@ def append_audit(audit_rows: DataFrame, path: str, as_of: str = DEFAULT_AS_OF) -
     Rerunning with the same status adds nothing; a run whose status changes
     (missing -> complete) gets a new row.
     """
-    from nordpulse.sinks.archive import append_new_keys
     rows = audit_rows.withColumn("as_of", F.lit(as_of))
     return append_new_keys(rows, path, ["model_run", "status", "publishable", "expired"])
 
@@ -209,8 +219,6 @@ def write_manifest(files: DataFrame, path: str, publish=None) -> int:
     ``publish`` receives each new file's record keyed by ``file_id`` before it
     is written (see ``sinks.topics``).
     """
-    from nordpulse.sinks.archive import append_new_keys
-    from nordpulse.sinks.topics import records
     hook = None if publish is None else (
         lambda new: publish(records(new, "file_id", ["url", "model_run", "valid_time", "lead_hours"])))
     return append_new_keys(files, path, ["file_id"], before_write=hook)

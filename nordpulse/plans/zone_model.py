@@ -19,8 +19,7 @@ TEST_FROM = "2024-12-01 00:00:00"
 
 def _training_rows(spark: SparkSession, base: str, folder: str) -> DataFrame:
     """The stored training table's rows that have every feature and a price."""
-    write_training_table(spark, base, f"{folder}/training")
-    rows = spark.read.parquet(f"{folder}/training").withColumnRenamed("price_eur", LABEL)
+    rows = write_training_table(spark, base, f"{folder}/training").withColumnRenamed("price_eur", LABEL)
     return rows.dropna(subset=[*FEATURES, LABEL]).select("zone", "hour_utc", *FEATURES, LABEL)
 
 

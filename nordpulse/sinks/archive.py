@@ -18,16 +18,16 @@ from pyspark.sql.types import StructType
 from nordpulse.operators.joins import broadcast_if_small
 
 
-# What reading says when the folder is missing or holds no file yet.
-NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or ``None`` when nothing has been written there yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in NOTHING_WRITTEN:
+        # The folder is there, but holds no file yet.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return None
 

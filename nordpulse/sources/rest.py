@@ -8,6 +8,10 @@ the task rather than passing for the end of the data.  The streaming reader
 re-reads a look-back window (2 hours by default) up to the current time on
 every trigger; repeats are removed downstream by the ingest job's dedup.
 
+DataFrame filters reach the service: ``column = value`` and ``column IN (...)``
+on text columns become its field filter, and bounds on the column named by the
+option ``time_field`` shorten the time range.  Spark still checks every row.
+
 Register once per session with ``register(spark)`` and read with
 ``spark.read.format("nordpulse_rest").options(...)``.
 """
@@ -16,11 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
-                                    InputPartition)
+from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, Filter,
+                                    GreaterThan, GreaterThanOrEqual, In, InputPartition, LessThan,
+                                    LessThanOrEqual)
 from pyspark.sql.types import StructType
 
 from nordpulse.sources.transport import FolderTransport, HttpTransport
@@ -88,10 +94,47 @@ def read_slice(options: dict[str, str], schema: StructType, start: str, end: str
         offset += limit
 
 
+def _minute(value: object) -> dt.datetime | None:
+    """The minute of a time text without a zone, else ``None``."""
+    try:
+        t = dt.datetime.fromisoformat(value)
+    except (TypeError, ValueError):
+        return None
+    return None if t.tzinfo else t.replace(second=0, microsecond=0)
+
+
 class RestBatchReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: StructType):
         self.options, self.schema = options, schema
 
+    def _narrow(self, found: Filter) -> None:
+        """Shorten the time range to what can pass a bound on the time column."""
+        t = _minute(found.value)
+        if t is None:
+            return
+        if isinstance(found, (EqualTo, GreaterThan, GreaterThanOrEqual)):
+            self.options["start"] = _format(max(_parse(self.options["start"]), t))
+        if isinstance(found, (EqualTo, LessThan, LessThanOrEqual)):
+            after = t + dt.timedelta(minutes=1)
+            self.options["end"] = _format(min(_parse(self.options["end"]), after))
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Send what the service can filter by; all filters stay with Spark too."""
+        wanted = json.loads(self.options.get("filter") or "{}")
+        for found in filters:
+            if isinstance(found, (EqualTo, In, GreaterThan, GreaterThanOrEqual, LessThan, LessThanOrEqual)):
+                column = ".".join(found.attribute)
+                if column == self.options.get("time_field"):
+                    if not isinstance(found, In):
+                        self._narrow(found)
+                elif isinstance(found, (EqualTo, In)) and column not in wanted:
+                    values = list(found.value) if isinstance(found, In) else [found.value]
+                    if all(isinstance(value, str) for value in values):
+                        wanted[column] = sorted(values)
+            yield found
+        if wanted:
+            self.options["filter"] = json.dumps(wanted, sort_keys=True)
+
     def partitions(self):
         start, end = _parse(self.options["start"]), _parse(self.options["end"])
         days = int(self.options.get("slice_days", 7))
@@ -102,7 +145,11 @@ class RestBatchReader(DataSourceReader):
 
 
 class RestStreamReader(DataSourceStreamReader):
-    """Offsets are minute timestamps; each batch re-reads ``lookback_minutes`` before its start."""
+    """Each batch reads from ``lookback_minutes`` before the last one's end up to the current minute.
+
+    An offset holds the minute ``t`` up to which records have been read, and
+    the minute ``from`` at which the next batch starts.
+    """
 
     def __init__(self, options: dict[str, str], schema: StructType):
         self.options, self.schema = options, schema
@@ -114,14 +161,14 @@ class RestStreamReader(DataSourceStreamReader):
         return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, second=0, microsecond=0)
 
     def initialOffset(self):
-        return {"t": _format(self._now() - self.lookback)}
+        begin = _format(self._now() - self.lookback)
+        return {"t": begin, "from": begin}
 
     def latestOffset(self):
-        return {"t": _format(self._now())}
+        return {"t": _format(self._now()), "from": _format(self._now() - self.lookback)}
 
     def partitions(self, start, end):
-        lo = _parse(start["t"]) - self.lookback
-        return [SlicePartition(_format(lo), end["t"])]
+        return [SlicePartition(start["from"], end["t"])]
 
     def read(self, partition: SlicePartition):
         yield from read_slice(self.options, self.schema, partition.start, partition.end)
@@ -146,4 +193,6 @@ class RestDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the source known to the session, which then also hands it filters."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(RestDataSource)

@@ -9,6 +9,8 @@ import pytest
 
 from nordpulse import schemas
 from nordpulse.plans import model
+from nordpulse.streaming.runner import drain
+from nordpulse.streaming.scoring import start_scoring
 
 
 def comma(x: float) -> str:
@@ -55,6 +57,19 @@ def test_reload_scores_the_same_and_never_overwrites(spark, tmp_path):
     assert 203 in before and 200 not in before and 201 not in before
 
 
+def test_console_shows_scored_messages(spark, tmp_path):
+    # A made-up message with the four features.
+    value = '{"Temperature": "1,0", "Wind": "2,0", "Sunshine": "3,0", "Rain": "4,0"}'
+    inbox, saved = str(tmp_path / "inbox"), str(tmp_path / "model")
+    spark.createDataFrame([("weather_input", 3, 77, "k", value, None)], schemas.RAW_MESSAGES).write.parquet(inbox)
+    model.save_model(model.fit(training(spark)), saved)
+    messages = spark.readStream.schema(schemas.RAW_MESSAGES).parquet(inbox)
+    query = start_scoring(messages, saved, "", str(tmp_path / "checkpoint"), console=True)
+    drain(query)
+    assert query.lastProgress.sink.description.startswith("org.apache.spark.sql.execution.streaming.Console")
+    assert query.lastProgress.sink.numOutputRows == 1
+
+
 def test_predictions_follow_the_formula(spark):
     data = training(spark)
     fitted = model.fit(data)

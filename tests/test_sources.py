@@ -10,11 +10,15 @@ import zipfile
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo, GreaterThanOrEqual, IsNotNull, LessThan
 
+from nordpulse.plans.ingest import PRICES, archived
 from nordpulse.sinks.topics import frame, schema_id, unframe
 from nordpulse.sources import rest
 from nordpulse.sources.files import archive_lines, fetch_and_decode
 from nordpulse.sources.transport import FolderTransport, response_name
+from nordpulse.streaming.ingest import start_ingest
+from nordpulse.streaming.runner import drain
 
 SCHEMA = "HourUTC string, PriceArea string, SpotPriceEUR double"
 
@@ -67,6 +71,55 @@ def test_failed_page_fails_the_read(spark, tmp_path):
         read(spark, root, "2024-09-08T00:00", "2024-09-15T00:00", 3).collect()
 
 
+def test_filters_change_the_requests():
+    day = [GreaterThanOrEqual(("HourUTC",), "2024-09-08T12:00:00"), LessThan(("HourUTC",), "2024-09-09")]
+    reader = rest.RestBatchReader({"start": "2024-09-01T00:00", "end": "2024-10-01T00:00",
+                                   "time_field": "HourUTC", "filter": '{"Kind": ["spot"]}'}, None)
+    asked = [*day, EqualTo(("PriceArea",), "DK1"), EqualTo(("Kind",), "other"), EqualTo(("SpotPriceEUR",), 1.0),
+             LessThan(("HourUTC",), "soon"), IsNotNull(("PriceArea",))]
+    assert list(reader.pushFilters(asked)) == asked
+    assert [(p.start, p.end) for p in reader.partitions()] == [("2024-09-08T12:00", "2024-09-09T00:01")]
+    assert json.loads(reader.options["filter"]) == {"Kind": ["spot"], "PriceArea": ["DK1"]}
+
+
+def test_filtered_read_asks_only_for_matching_pages(spark, tmp_path):
+    # Only the narrowed request has an answer; any other request fails the read.
+    params = {"start": "2024-09-03T00:00", "end": "2024-09-08T00:00", "offset": "0", "limit": "10",
+              "filter": '{"PriceArea": ["DK1", "DK2"]}'}
+    found = [{"HourUTC": f"2024-09-0{d}T00:00:00", "PriceArea": area, "SpotPriceEUR": 1.0}
+             for d in (3, 4) for area in ("DK1", "SE3")]
+    write(str(tmp_path), response_name("prices", params), json.dumps({"records": found}))
+    rest.register(spark)
+    rows = (spark.read.format("nordpulse_rest").schema(SCHEMA).option("folder", str(tmp_path))
+            .option("dataset", "prices").option("start", "2024-09-01T00:00").option("end", "2024-09-08T00:00")
+            .option("page_size", "10").option("time_field", "HourUTC").load()
+            .where("HourUTC >= '2024-09-03T00:00:00' AND PriceArea IN ('DK1', 'DK2')").collect())
+    assert [(r["HourUTC"][:10], r["PriceArea"]) for r in rows] == [("2024-09-03", "DK1"), ("2024-09-04", "DK1")]
+
+
+def test_live_stream_rereads_the_last_hours_into_one_archive(spark, tmp_path):
+    service, out = str(tmp_path / "service"), str(tmp_path / "out")
+
+    def poll(now, start, hours):
+        """Answer the one request expected at ``now``, and let the stream catch up."""
+        found = [{"seq": 100 * int(now[11:13]) + h, "hour_utc": f"2024-10-01T{h:02d}:00:00",
+                  "hour_dk": f"2024-10-01T{h + 2:02d}:00:00", "price_area": "DK1",
+                  "spot_price_dkk": 7.5, "spot_price_eur": 1.0} for h in hours]
+        params = {"start": start, "end": now, "offset": "0", "limit": "10"}
+        write(service, response_name("prices", params), json.dumps({"records": found}))
+        live = (spark.readStream.format("nordpulse_rest").option("folder", service).option("dataset", "prices")
+                .option("page_size", "10").option("now", now)
+                .schema("seq long, hour_utc string, hour_dk string, price_area string, "
+                        "spot_price_dkk double, spot_price_eur double").load())
+        drain(start_ingest(PRICES, live.withColumn("fetched_at", F.current_timestamp()), out))
+
+    rest.register(spark)
+    poll("2024-10-01T12:00", "2024-10-01T10:00", [10, 11])
+    # After a restart, the two hours before the last read are read again.
+    poll("2024-10-01T13:00", "2024-10-01T10:00", [10, 11, 12])
+    assert sorted(r["seq"] for r in archived(spark, PRICES, out).collect()) == [1210, 1211, 1312]
+
+
 def test_archive_lines(spark, tmp_path):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as archive:
