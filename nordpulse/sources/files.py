@@ -11,10 +11,14 @@ files stored as Parquet; a GRIB decoder can be plugged in the same way.
 from __future__ import annotations
 
 import io
+import itertools
+import urllib.parse
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,33 +137,47 @@ ARCHIVE_LINES = "archive string, member string, line_no bigint, line string"
 LINE_COLUMNS = ["archive", "member", "line_no", "line"]
 
 
+def _open(path: str) -> BinaryIO:
+    """The file at a path as Spark gives it, open for reading at any position."""
+    if path.startswith("file:"):
+        return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
+    system, name = fs.FileSystem.from_uri(urllib.parse.quote(path, safe=":/@"))
+    return system.open_input_file(name)
+
+
+def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The members that each archive's directory names, by position."""
+    for batch in batches:
+        for path in batch["path"]:
+            with _open(path) as file, zipfile.ZipFile(file) as archive:
+                places = [at for at, member in enumerate(archive.infolist()) if not member.is_dir()]
+            yield pd.DataFrame({"path": path, "place": pd.Series(places, dtype="int64")})
+
+
 def archive_lines(spark: SparkSession, path: str, encoding: str = "utf-8",
-                  chunk_rows: int = 10_000) -> DataFrame:
+                  chunk_rows: int = 10_000, n_tasks: int | None = None) -> DataFrame:
     """Every line of every member of the ZIP archives at ``path``.
 
-    Each archive is opened in one task (``binaryFile`` holds a file in memory,
-    up to 2 GB); members are streamed line by line and emitted in chunks of
-    ``chunk_rows`` so a large member never sits in one pandas frame.
+    The archives' directories are read first; then the members are spread over
+    ``n_tasks`` tasks (four for each core by default), which read only their
+    own part of the file.  So one archive feeds many tasks and may have any
+    size.  Lines leave a task in chunks of ``chunk_rows``.  A damaged archive
+    fails the job.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path).select("path")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                with zipfile.ZipFile(io.BytesIO(bytes(row.content))) as archive:
-                    for member in archive.infolist():
-                        if member.is_dir():
-                            continue
-                        chunk = []
+            for name, places in batch.groupby("path")["place"]:
+                with _open(name) as file, zipfile.ZipFile(file) as archive:
+                    for member in map(archive.infolist().__getitem__, places):
                         with archive.open(member) as handle:
-                            for no, raw in enumerate(io.TextIOWrapper(handle, encoding=encoding,
-                                                                      newline=None)):
-                                chunk.append((row.path, member.filename, no + 1, raw.rstrip("\r\n")))
-                                if len(chunk) >= chunk_rows:
-                                    yield _plain(pd.DataFrame(chunk, columns=LINE_COLUMNS))
-                                    chunk = []
-                        if chunk:
-                            yield _plain(pd.DataFrame(chunk, columns=LINE_COLUMNS))
-
-    return files.mapInPandas(run, ARCHIVE_LINES).withColumn("archive", F.element_at(
+                            lines = enumerate(io.TextIOWrapper(handle, encoding=encoding, newline=None), start=1)
+                            while chunk := [(name, member.filename, no, line.rstrip("\r\n"))
+                                            for no, line in itertools.islice(lines, chunk_rows)]:
+                                yield _plain(pd.DataFrame(chunk, columns=LINE_COLUMNS))
+
+    members = files.mapInPandas(_members, "path string, place bigint").repartition(
+        n_tasks or 4 * spark.sparkContext.defaultParallelism, "path", "place")
+    return members.mapInPandas(run, ARCHIVE_LINES).withColumn("archive", F.element_at(
         F.split("archive", "/"), -1))

@@ -131,6 +131,20 @@ def test_archive_lines(spark, tmp_path):
         [("year.zip", "a.csv", 1, "h1,h2"), ("year.zip", "a.csv", 2, "1,2"), ("year.zip", "a.csv", 3, "3,4")]
 
 
+def test_one_large_archive_feeds_many_tasks(spark, tmp_path):
+    # A hole of 2 GB before the members, which takes no disk space.
+    path = tmp_path / "old years.zip"
+    with open(path, "wb") as file:
+        file.truncate(2**31 + 10)
+    with zipfile.ZipFile(path, "a", zipfile.ZIP_DEFLATED) as archive:
+        for month in range(12):
+            archive.writestr(f"{month}.csv", f"month\n{month}\n")
+    rows = (archive_lines(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect())
+    assert sorted((int(r["member"][:-4]), r["line"]) for r in rows if r["line_no"] == 2) == [
+        (month, str(month)) for month in range(12)]
+    assert len(rows) == 24 and len({r["task"] for r in rows}) > 3
+
+
 def test_fetch_and_decode_reports_missing_files(spark, tmp_path):
     cells = pd.DataFrame({"message_no": [1, 2, 1], "layer": ["2 metre temperature", "2 metre temperature", "x"],
                           "cell_id": [7, 7, 7], "lat": [55.0] * 3, "lon": [10.0] * 3, "value": [280.0, 1.0, 2.0]})
