@@ -9,7 +9,6 @@ from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nordpulse.llm.chat_template import compile_template
 
