@@ -7,8 +7,6 @@ import os
 
 import pytest
 
-from pyspark.sql import functions as F
-
 from nordpulse import schemas
 from nordpulse.plans import prices
 from nordpulse.plans.ingest import PRICES, archive_batch, archived, forward, published, rejected
