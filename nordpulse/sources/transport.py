@@ -31,6 +31,11 @@ def response_name(path: str, params: dict[str, str] | None = None) -> str:
     return f"{path}/{digest}.json"
 
 
+def local_path(path: str) -> str:
+    """A path as Spark gives it (``file:/...``, ``file:///...`` or plain) for Python's file functions."""
+    return "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path
+
+
 @dataclass
 class HttpTransport:
     base_url: str
@@ -69,7 +74,7 @@ class FolderTransport:
     root: str
 
     def get(self, path: str, params: dict[str, str] | None = None) -> tuple[int, bytes]:
-        target = os.path.join(self.root, response_name(path, params))
+        target = os.path.join(local_path(self.root), response_name(path, params))
         if not os.path.isfile(target):
             return 404, b""
         with open(target, "rb") as handle:
