@@ -14,9 +14,12 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,8 +29,10 @@ from nordpulse.llm.work import stored, table
 from nordpulse.session import work_dir
 
 END_ID = 1
-# Encodings of words that a worker remembers before it starts afresh.
+# Encodings of words that a worker remembers before it keeps only those in use.
 CACHED_WORDS = 1_000_000
+# Stands between words that are encoded together.
+MARK = "\x01"
 # Files are read whole, so large tables get a file for each FILE_BYTES of text.
 # Ranges of doc_id differ in size; this leaves room below the 2 GB of a value.
 FILE_BYTES = 2**27
@@ -75,23 +80,37 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        data = text.encode()
-        # Special tokens keep their case, so a text that may hold one does too.
-        return (data if b"<|" in data else data.lower()).replace(b"\n", b" ").split(b" ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else -1
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text of all words with a mark between them."""
+        joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, self.dtype)
+        marks = np.flatnonzero(ids == self.mark).tolist()
+        if len(marks) != len(words) - 1:  # a word holds the mark itself
+            each = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return [np.array(e.ids, self.dtype).tobytes() for e in each]
+        packed, size = ids.tobytes(), self.dtype.itemsize
+        return [packed[(before + 1) * size:mark * size] for before, mark in pairwise([-1, *marks, len(ids)])]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as packed integers of ``dtype``."""
-        split = [self._words(text) for text in texts]
+        # Special tokens keep their case, so a text that may hold one does too.
+        lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(pc.replace_substring(lower, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for begin in range(0, len(new), 10_000):
-            part = new[begin:begin + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update(zip(part, [np.array(e.ids, self.dtype).tobytes() for e in encoded]))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known = {word: self.known[word] for word in different if word in self.known}
+        new = [word for word in different if word not in self.known]
+        for begin in range(0, len(new), 1000):
+            part = new[begin:begin + 1000]
+            self.known.update(zip(part, self._encoded([word.decode() for word in part])))
+        ids = pa.array([self.known[word] for word in different], pa.large_binary()).take(words.indices)
+        _, offsets, packed = ids.buffers()
+        ends = np.frombuffer(offsets, "<i8")[split.offsets.to_numpy()].tolist()
+        return [packed[begin:end].to_pybytes() for begin, end in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
@@ -102,16 +121,17 @@ def _encoder(path: str) -> WordEncoder:
 
 
 def _records(tokenizer: str, end_id: int):
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for begin in range(0, len(batch), 500):
-                part = batch.iloc[begin:begin + 500]
-                ids = encoder.encode([text or "" for text in part["text"]])
+            for begin in range(0, len(batch), 2000):
+                part = batch.slice(begin, 2000)
+                ids = encoder.encode(part["text"].fill_null(""))
                 # The writer adds the line feed.
-                yield pd.DataFrame({"record": [frame(struct.pack("<q", doc_id) + i + end)[:-1]
-                                               for doc_id, i in zip(part["doc_id"], ids)]})
+                yield pa.record_batch({"record": pa.array(
+                    [frame(struct.pack("<q", doc_id) + i + end)[:-1]
+                     for doc_id, i in zip(part["doc_id"].to_pylist(), ids)], pa.binary())})
     return records
 
 
@@ -126,7 +146,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     many = [files] if files > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     ordered = (docs.select("doc_id", "text").repartitionByRange(*many, "doc_id")
                .sortWithinPartitions("doc_id", "text"))
-    (ordered.mapInPandas(_records(tokenizer, end_id), "record binary")
+    (ordered.mapInArrow(_records(tokenizer, end_id), "record binary")
      .select(F.col("record").cast("string")).write.text(folder))
 
 

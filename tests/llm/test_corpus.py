@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -189,6 +190,27 @@ def test_token_files_hold_what_the_tokenizer_says(spark, tmp_path):
         assert np.frombuffer(payload, "<u2", offset=8).tolist() == ids.tolist()
 
 
+def test_new_words_are_encoded_together_and_words_in_use_remembered(monkeypatch):
+    monkeypatch.setattr(token_records, "CACHED_WORDS", 500)
+    encoder = token_records.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, encoded = encoder.tokenizer, []
+
+    class Noting:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Noting()
+    many = " ".join(f"word{n}" for n in range(900))
+    # The control characters are put there for the test.
+    for texts, calls in (([many, "word1 Word2"], 1), (["word1 word2", ""], 2), (["word2\nword1"], 2),
+                         (["a\x01b \x01 c", "word1 d"], 7)):
+        ids = encoder.encode(pa.array(texts))
+        assert [np.frombuffer(i, "<u2").tolist() for i in ids] == [
+            tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert len(encoded) == calls
+
+
 def test_damaged_records_are_noticed():
     record = bytearray(token_records.frame(b"12345678abcd"))
     for at in (0, 5, 12, len(record) - 2):
